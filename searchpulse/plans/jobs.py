@@ -550,3 +550,47 @@ def jdbc_staging_load_job(
 
 
 __all__ = [n for n in dir() if n.endswith("_job")]
+
+
+# --- estimates -------------------------------------------------------------
+
+
+def sampled_interest_over_time_job(
+    spark: SparkSession,
+    base: str,
+    fraction: float = 0.1,
+    seed: int = 42,
+    start: DateLike = PERIOD_START,
+    end: DateLike = PERIOD_END,
+) -> DataFrame:
+    """Daily scores of tracked texts from a repeatable sample of searches."""
+    from searchpulse.operators.models import sampled_interest_over_time
+
+    t = _t(spark, base)
+    return sampled_interest_over_time(t.search_log, t.tracked_terms, start, end, fraction, seed)
+
+
+def stitched_daily_series_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every term's landed windows chained into one series on one scale."""
+    from searchpulse.operators.models import stitched_daily_series
+
+    return stitched_daily_series(_t(spark, base).daily_responses)
+
+
+def interest_forecast_job(
+    spark: SparkSession, base: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END, horizon: int = 14
+) -> DataFrame:
+    """Two-week forecast of each headline term's daily searches and score."""
+    from searchpulse.operators.models import interest_forecast
+
+    t = _t(spark, base)
+    return interest_forecast(t.search_log, t.tracked_terms, start, end, horizon)
+
+
+def query_category_classifier_job(spark: SparkSession, base: str) -> DataFrame:
+    """Learn categories from searches that have one and assign a category to
+    every search whose category is missing."""
+    from searchpulse.operators.models import labelled_and_missing, predict_category, train_category_model
+
+    labelled, missing = labelled_and_missing(_t(spark, base).search_log)
+    return predict_category(missing, *train_category_model(labelled))
