@@ -50,6 +50,21 @@ def term_columns(tracked: DataFrame) -> DataFrame:
     return featured_terms(tracked).select("term", "column").distinct()
 
 
+def check_term_columns(tracked: DataFrame) -> None:
+    """Fail when two headline terms would share a column name (ignoring case),
+    as their scores would silently land in one column."""
+    names = term_columns(tracked)
+    clash = (
+        names.groupBy(F.lower("column").alias("c"))
+        .agg(F.array_sort(F.collect_set("term")).alias("terms"))
+        .where(F.size("terms") > 1)
+        .limit(1)
+        .collect()
+    )
+    if clash:
+        raise ValueError(f"terms {clash[0]['terms']} share the column name {clash[0]['c']!r}")
+
+
 def wide_to_long(
     wide: DataFrame,
     ids: Sequence[str],

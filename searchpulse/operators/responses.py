@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchpulse.functions.dates import month_label
-from searchpulse.operators.reshape import align_terms, batch_problems, term_columns
+from searchpulse.operators.reshape import align_terms, batch_problems, check_term_columns, term_columns
 from searchpulse.operators.searches import bounded_broadcast
 from searchpulse.sources.tables import DAILY_RESPONSES, FEATURED_COLUMNS, REGION_RESPONSES
 
@@ -34,6 +34,7 @@ def featured_rows(responses: DataFrame, tracked: DataFrame) -> DataFrame:
 
     A landed row belongs to a term when its text equals the stored form.
     """
+    check_term_columns(tracked)
     names = bounded_broadcast(term_columns(tracked))
     return distinct_rows(responses).join(names, "term")
 

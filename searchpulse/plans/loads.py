@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from searchpulse.functions.dates import DateLike, as_date, month_label, months_back
 from searchpulse.operators.interest import featured_daily_interest, interest_by_region
-from searchpulse.operators.reshape import align_terms, batch_problems, to_smallints
+from searchpulse.operators.reshape import align_terms, batch_problems, check_term_columns, to_smallints
 from searchpulse.operators.terms import featured_terms
 from searchpulse.sources.store import HistoryStore, LoadCounts
 from searchpulse.sources.tables import (
@@ -54,6 +54,7 @@ def daily_batch(
 ) -> DataFrame:
     """Wide daily batch of one run: headline scores for every day of the
     trailing window (the partial ``as_of`` day included)."""
+    check_term_columns(tracked)
     long_df = featured_daily_interest(
         log, tracked, months_back(as_of, months), as_of, country=country, category=category
     )
@@ -71,6 +72,7 @@ def region_batch(
 ) -> DataFrame:
     """Wide regional batch of one run: headline scores for every region of the
     country over the last month, tagged with the run month's label."""
+    check_term_columns(tracked)
     terms = featured_terms(tracked)
     scored = interest_by_region(
         log, tracked, regions, months_back(as_of, months), as_of, "region", country, category, terms=terms
