@@ -290,9 +290,10 @@ def term_pairs_in_sessions(log: DataFrame, tracked: DataFrame) -> DataFrame:
 def approx_top_queries(log: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most searched normalised queries of the whole log.
 
-    Counts are exact: one delivery per search, partial counts per task, then
-    a bucketed top ``k``, so no task holds more than its share of the queries.
-    Columns: query, est_searches.
+    Counts are exact: one delivery per search, partial counts per task. The
+    ranking is ``orderBy().limit(k)``, which keeps at most ``k`` rows per
+    partition and merges only those, so memory stays bounded by ``k`` per task
+    however many distinct queries there are. Columns: query, est_searches.
     """
     one = first_deliveries(log, ["query_text"])
     q = normalize_query("query_text")
@@ -301,8 +302,6 @@ def approx_top_queries(log: DataFrame, k: int = 100) -> DataFrame:
         .where(F.col("query").isNotNull() & (F.col("query") != ""))
         .groupBy("query")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("_all", F.lit(0))
     )
-    order = [F.col("n").desc(), F.col("query").asc()]
-    ranked = top_k(counts, ["_all"], order, k, salt="query")
-    return ranked.select("query", F.col("n").cast("double").alias("est_searches"))
+    top = counts.orderBy(F.col("n").desc(), F.col("query").asc()).limit(k)
+    return top.select("query", F.col("n").cast("double").alias("est_searches"))

@@ -134,29 +134,39 @@ def count_events(rows: DataFrame, keys: Sequence[str], name: str = "searches") -
     )
 
 
-def term_tallies(
-    tagged: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Per-key totals and per-key-and-term counts from one ``event_id`` shuffle.
+def tally_frame(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts per key and term (``term`` NULL for the key's total) as a plan.
 
     Each search is reduced, inside its ``event_id`` partition, to one row per
-    key with the set of terms its deliveries matched. One aggregate then counts
-    every (key, term) pair plus a NULL-term row per key for the total. That
-    small aggregate is checkpointed, so the log is scanned once even though the
-    totals, the counts and the list of matched terms are all read from it.
-
-    Returns ``(totals[keys..., total], counts[keys..., term, searches])``.
+    key with the set of terms its deliveries matched; exploding that set with
+    a NULL marker and counting gives every (key, term) count and every key's
+    total from the one shuffle of raw rows. Columns: keys..., term, n.
     """
     keys = list(keys)
     per_search = by_event(tagged).groupBy("event_id", *keys).agg(
         F.collect_set("term").alias("terms")
     )
     with_total = F.array_union(F.array(F.lit(None).cast("string")), F.col("terms"))
-    tallies = materialize(
+    return (
         per_search.select(*keys, F.explode(with_total).alias("term"))
         .groupBy(*keys, "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def term_tallies(
+    tagged: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Per-key totals and per-key-and-term counts from one ``event_id`` shuffle.
+
+    The small result of :func:`tally_frame` is written once to the shared work
+    folder, so the log is scanned once even though the totals, the counts and
+    the list of matched terms are all read from it.
+
+    Returns ``(totals[keys..., total], counts[keys..., term, searches])``.
+    """
+    keys = list(keys)
+    tallies = materialize(tally_frame(tagged, keys))
     totals = tallies.where(F.col("term").isNull()).select(*keys, F.col("n").alias("total"))
     counts = tallies.where(F.col("term").isNotNull()).select(
         *keys, "term", F.col("n").alias("searches")

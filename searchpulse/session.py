@@ -49,11 +49,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
+    """Write ``df`` as Parquet under the shared work folder and read it back.
 
-    Used for small aggregates that several branches of a plan read, so the
-    large input below them is scanned once, and lineage is cut so a lost
-    executor does not replay the whole plan.
+    Used for small aggregates that several branches of a plan read: the large
+    input below them is scanned once (a single write job, unlike an RDD
+    checkpoint, which computes its input a second time), and lineage is cut so
+    a lost executor does not replay the whole plan.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{work_root(df.sparkSession)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
