@@ -1,0 +1,52 @@
+"""Request-style filters: a date window, a trailing window, a geography and a
+topic category, and keeping places with little or no activity.
+
+The window filters compare the timestamp with instants (start of the first
+day, start of the day after the last) so that Parquet receives them as pushed
+filters; ``to_date(ts) BETWEEN`` would be evaluated only after the scan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from searchpulse.functions.dates import DateLike, as_date, day_start
+from searchpulse.operators.interest import place_grid
+
+
+def filter_date_range(df: DataFrame, start: DateLike, end: DateLike, ts: str = "event_ts") -> DataFrame:
+    """Rows whose UTC day of ``ts`` lies from ``start`` to ``end``, both inclusive."""
+    return df.where((F.col(ts) >= day_start(start)) & (F.col(ts) < day_start(end, 1)))
+
+
+def filter_trailing_months(df: DataFrame, as_of: DateLike, months: int = 1, ts: str = "event_ts") -> DataFrame:
+    """Rows of the last ``months`` calendar months up to ``as_of``, inclusive."""
+    return filter_date_range(df, F.add_months(as_date(as_of), -months), as_of, ts)
+
+
+def filter_geo_category(
+    df: DataFrame, geo: str | None, category: int | None, geo_col: str = "country", category_col: str = "category"
+) -> DataFrame:
+    """Rows of one geography and one topic category (None keeps all)."""
+    if geo is not None:
+        df = df.where(F.col(geo_col) == F.lit(geo))
+    if category is not None:
+        df = df.where(F.col(category_col) == F.lit(int(category)))
+    return df
+
+
+def keep_low_volume(
+    scores: DataFrame, place_rows: DataFrame, terms: DataFrame, include: bool = True
+) -> DataFrame:
+    """Scores for every place and term, places without activity at 0.
+
+    ``scores`` has (geo_code, term, score); ``place_rows`` (geo_code,
+    geo_name) and ``terms`` (term) list what must appear. With ``include``
+    off, only place-term pairs that have a score row are returned.
+    """
+    if not include:
+        return scores.join(place_rows, "geo_code")
+    grid = place_grid(terms.select("term").distinct(), place_rows)
+    out = grid.join(scores.select("geo_code", "term", "score"), ["geo_code", "term"], "left")
+    return out.withColumn("score", F.coalesce(F.col("score"), F.lit(0)).cast("smallint"))

@@ -180,54 +180,59 @@ def _tokens(c: str) -> F.Column:
     return F.split(F.col(c), " ")
 
 
-def train_category_model(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, DataFrame, DataFrame]:
+def train_category_model(
+    labelled: DataFrame, prior_weight: float = 10.0
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fit the classifier on searches (``query``, ``category``) with a known category.
 
-    Returns ``(by_text, token_delta, categories)``: the majority category of
-    each exact normalised text (ties to the smaller category); for each token
-    seen with a category, log P(token | category) minus that category's
-    unseen-token log-probability (add-``alpha`` smoothing); and per category
-    its log prior and unseen-token log-probability.
+    Both the exact text and each token get a category distribution smoothed
+    toward the overall category shares: ``(n_c + w * p_c) / (n + w)`` with
+    ``w = prior_weight`` pseudo-searches, so a text or token seen a few times
+    barely moves away from the prior.
+
+    Returns ``(by_text, token_logp, categories)``: the most likely category of
+    each exact normalised text (ties to the smaller category); the log of the
+    smoothed P(category | token) for every token and category; and per
+    category its share ``p``.
     """
-    by_text = labelled.groupBy("query", "category").agg(F.count(F.lit(1)).alias("n"))
-    by_text = by_text.groupBy("query").agg(
-        F.max_by("category", F.struct("n", F.negative("category"))).alias("category")
+    counts = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("docs"))
+    total = counts.agg(F.sum("docs").alias("all_docs")).withColumn("_k", F.lit(0))
+    categories = counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k").select(
+        "category", (F.col("docs") / F.col("all_docs")).alias("p")
+    )
+    cats = bounded_broadcast(categories.withColumn("_k", F.lit(0)))
+    w = F.lit(prior_weight)
+
+    text_counts = labelled.groupBy("query", "category").agg(F.count(F.lit(1)).alias("n"))
+    texts = text_counts.select("query").distinct().withColumn("_k", F.lit(0)).join(cats, "_k").drop("_k")
+    smoothed = texts.join(text_counts, ["query", "category"], "left").withColumn(
+        "score", F.coalesce(F.col("n"), F.lit(0)) + w * F.col("p")
+    )
+    by_text = smoothed.groupBy("query").agg(
+        F.max_by("category", F.struct("score", F.negative("category"))).alias("category")
     )
+
     toks = labelled.select("category", F.explode(_tokens("query")).alias("token"))
     tc = toks.groupBy("token", "category").agg(F.count(F.lit(1)).alias("n"))
-    vocab = tc.select("token").distinct().count()
-    per_cat = tc.groupBy("category").agg(F.sum("n").alias("cat_tokens"))
-    searches_per_cat = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("docs"))
-    total = searches_per_cat.agg(F.sum("docs").alias("all_docs")).withColumn("_k", F.lit(0))
-    categories = (
-        per_cat.join(searches_per_cat, "category")
-        .withColumn("_k", F.lit(0))
-        .join(F.broadcast(total), "_k")
-        .select(
-            "category",
-            F.log(F.col("docs") / F.col("all_docs")).alias("prior"),
-            F.log(F.lit(alpha) / (F.col("cat_tokens") + F.lit(alpha * vocab))).alias("unseen"),
-            F.col("cat_tokens"),
-        )
-    )
-    delta = tc.join(categories, "category").select(
+    per_token = tc.groupBy("token").agg(F.sum("n").alias("n_t"))
+    grid = per_token.withColumn("_k", F.lit(0)).join(cats, "_k").drop("_k")
+    token_logp = grid.join(tc, ["token", "category"], "left").select(
         "token",
         "category",
-        (F.log((F.col("n") + alpha) / (F.col("cat_tokens") + F.lit(alpha * vocab))) - F.col("unseen")).alias("delta"),
+        F.log((F.coalesce(F.col("n"), F.lit(0)) + w * F.col("p")) / (F.col("n_t") + w)).alias("logp"),
     )
-    return by_text, delta, categories.drop("cat_tokens")
+    return by_text, token_logp, categories
 
 
 def predict_category(
-    searches: DataFrame, by_text: DataFrame, token_delta: DataFrame, categories: DataFrame
+    searches: DataFrame, by_text: DataFrame, token_logp: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Assign a category to each search (``event_id``, ``query``).
 
-    A text seen in training takes its majority category; other texts are
-    scored with multinomial naive Bayes over their tokens: every token adds
-    its category's unseen-token log-probability, and tokens seen with the
-    category add their learned difference. Columns: event_id, query,
-    category, method.
+    A text seen in training takes its most likely category. Other texts take
+    the category with the highest mean log P(category | token) over their
+    tokens; a token never seen in training counts as the prior. Columns:
+    event_id, query, category, method.
     """
     known = searches.join(by_text, "query", "inner").select(
         "event_id", "query", "category", F.lit("text").alias("method")
@@ -235,18 +240,12 @@ def predict_category(
     rest = searches.join(by_text.select("query"), "query", "left_anti")
     toks = rest.select("event_id", "query", F.posexplode(_tokens("query")).alias("pos", "token"))
     cats = bounded_broadcast(categories.withColumn("_k", F.lit(0)))
-    base = (
-        toks.groupBy("event_id", "query")
-        .agg(F.count(F.lit(1)).alias("ntok"))
-        .withColumn("_k", F.lit(0))
-        .join(cats, "_k")
-        .select("event_id", "query", "category", (F.col("prior") + F.col("ntok") * F.col("unseen")).alias("base"))
-    )
-    adj = toks.join(token_delta, "token").groupBy("event_id", "category").agg(F.sum("delta").alias("adj"))
-    scored = base.join(adj, ["event_id", "category"], "left").withColumn(
-        "ll", F.col("base") + F.coalesce("adj", F.lit(0.0))
+    per_cat = toks.withColumn("_k", F.lit(0)).join(cats, "_k").drop("_k")
+    scored = per_cat.join(token_logp, ["token", "category"], "left").withColumn(
+        "logp", F.coalesce(F.col("logp"), F.log("p"))
     )
-    best = scored.groupBy("event_id", "query").agg(
+    mean = scored.groupBy("event_id", "query", "category").agg(F.avg("logp").alias("ll"))
+    best = mean.groupBy("event_id", "query").agg(
         F.max_by("category", F.struct("ll", F.negative("category"))).alias("category")
     )
     return known.unionByName(best.withColumn("method", F.lit("tokens")))

@@ -105,3 +105,72 @@ def batch_problems(batch: DataFrame, smallint_cols: Sequence[str], lengths: dict
 def to_smallints(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Cast term columns to SMALLINT (after :func:`batch_problems` found none)."""
     return df.select(*[F.col(c).cast("smallint").alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def drop_partial_flag(df: DataFrame) -> DataFrame:
+    """Drop ``is_partial`` and keep every row: a partial last day is loaded
+    and replaced by a later run."""
+    return df.drop("is_partial")
+
+
+def carry_geo_code(long_df: DataFrame, first_term: str) -> DataFrame:
+    """One code per region name: the one on ``first_term``'s row, kept even
+    when NULL or unlike other terms' codes. Columns: geo_name, geo_code."""
+    code = F.first(F.when(F.col("term") == F.lit(first_term), F.struct("geo_code")), ignorenulls=True)
+    return long_df.groupBy("geo_name").agg(code.alias("c")).select("geo_name", F.col("c.geo_code").alias("geo_code"))
+
+
+def tag_month(df: DataFrame, as_of) -> DataFrame:
+    """Add the run month's English abbreviation (``month_label``), no year."""
+    from searchpulse.functions.dates import month_label
+
+    return df.withColumn("month_label", month_label(as_of))
+
+
+def map_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select source fields under target column names, in mapping order.
+
+    Extra fields are ignored and a missing field fails, so a batch always
+    binds to the table by name before a positional insert.
+    """
+    missing = [src for src in mapping if src not in df.columns]
+    if missing:
+        raise ValueError(f"batch lacks fields {missing}")
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
+def conform_types(df: DataFrame, smallint_cols: Sequence[str], lengths: dict[str, int]) -> DataFrame:
+    """Cast to the stored types, failing the batch when a value does not fit.
+
+    Scores must fit SMALLINT and texts their declared length (in characters);
+    the check runs inside the plan with ``raise_error``, so a misfit value
+    fails the job writing the batch before anything is committed.
+    """
+    problem = batch_problems(df, smallint_cols, lengths)
+    checked = df.withColumn("_problem", problem)
+    checked = checked.withColumn(
+        "_ok", F.when(F.col("_problem").isNull(), F.lit(True)).otherwise(F.raise_error(F.col("_problem")))
+    )
+    return to_smallints(checked.where(F.col("_ok")).drop("_problem", "_ok"), smallint_cols)
+
+
+def select_series(wide: DataFrame, terms: Sequence[str], key: str = "date", long: bool = False) -> DataFrame:
+    """A few terms' columns side by side by ``key`` (or long: key, term, score)."""
+    out = wide.select(key, *terms)
+    if long:
+        out = out.unpivot([key], list(terms), "term", "score")
+    return out
+
+
+def align_by_join(series: Sequence[DataFrame], key: str, null_safe: bool = True) -> DataFrame:
+    """Inner-join per-term frames (``key`` plus one value column each) one
+    after another. Repeated keys multiply and, with ``null_safe``, NULL keys
+    match each other, as a chained merge of indexed frames does."""
+    out = series[0]
+    for s in series[1:]:
+        if null_safe:
+            right = s.withColumnRenamed(key, "_k")
+            out = out.join(right, out[key].eqNullSafe(right["_k"])).drop("_k")
+        else:
+            out = out.join(s, key)
+    return out

@@ -33,7 +33,7 @@ from searchpulse.plans.loads import (
 )
 from searchpulse.session import new_run_folder
 from searchpulse.sources.handoff import round_trip
-from searchpulse.sources.store import HistoryStore
+from searchpulse.sources.store import HistoryStore, clustered_write
 from searchpulse.sources.tables import DAILY_HISTORY, FEATURED_COLUMNS, REGION_HISTORY, Tables
 
 # Whole period covered by the search log; the default window of every job.
@@ -273,12 +273,7 @@ def clustered_history_write_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     folder = new_run_folder(spark, "daily_history_by_month")
     rows = t.daily_history.withColumn("month", F.date_format("date", "yyyy-MM"))
-    (
-        rows.repartition("month")
-        .sortWithinPartitions("date")
-        .write.partitionBy("month")
-        .parquet(folder + "/data")
-    )
+    clustered_write(rows, folder + "/data", ["month"], ["date"], ["month"])
     store = HistoryStore(spark, folder)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in DAILY_HISTORY.fields)
     spark.sql(

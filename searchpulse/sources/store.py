@@ -118,3 +118,31 @@ class HistoryStore:
         self.publish(table, insert_all(kept_rows, staged), sort_by)
         self.clear_staging(table)
         return LoadCounts(staged=n_staged, deleted=before - kept, kept=kept, total=kept + n_staged)
+
+
+def clustered_write(
+    df: DataFrame,
+    path: str,
+    distribute_by: Sequence[str],
+    sort_by: Sequence[str],
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Write ``df`` with rows of one key together and sorted within files.
+
+    Rows are hash-distributed by ``distribute_by`` (one writer per key group),
+    sorted by ``sort_by`` inside each file, and optionally laid out in
+    ``partition_by`` folders so readers prune whole partitions.
+    """
+    out = df.repartition(*[F.col(c) for c in distribute_by]).sortWithinPartitions(*sort_by)
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def bucketed_table(
+    df: DataFrame, table: str, buckets: int, bucket_by: Sequence[str], sort_by: Sequence[str]
+) -> None:
+    """Save ``df`` as a catalog table bucketed and sorted by key, so joins and
+    aggregations on that key read co-located buckets without a shuffle."""
+    df.write.mode("overwrite").bucketBy(buckets, *bucket_by).sortBy(*sort_by).saveAsTable(table)
