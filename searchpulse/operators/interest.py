@@ -270,3 +270,91 @@ def monthly_interest_by_region(
     grid = base.withColumn("_k", F.lit(0)).join(bounded_broadcast(months.withColumn("_k", F.lit(0))), "_k").drop("_k")
     out = score_rows(grid, totals, counts, ["month", "geo_code"], ("month", "term"))
     return out.select("month", "geo_code", "term", "searches", "score")
+
+
+def interest_by_device(
+    log: DataFrame,
+    tracked: DataFrame,
+    start: DateLike,
+    end: DateLike,
+    country: str = "XA",
+    category: int = 396,
+) -> DataFrame:
+    """Daily score of the headline terms per device class.
+
+    A day's share is taken among the counted searches made from that device;
+    each term is scaled to its own peak per device, so the mobile and desktop
+    series of one term can be laid over each other. Searches with no device
+    are left out. Devices are those seen among counted searches.
+    Columns: date, device, term, searches, score.
+    """
+    rows = search_rows(
+        log, start=start, end=end, country=country, category=category, place="device"
+    ).withColumnRenamed("place", "device")
+    terms = featured_terms(tracked)
+    totals, counts = term_tallies(tag_terms(rows, terms), ["date", "device"])
+    devices = totals.select("device").distinct()
+    base = terms.select("term").distinct().withColumn("_k", F.lit(0))
+    pairs = base.join(bounded_broadcast(devices.withColumn("_k", F.lit(0))), "_k").drop("_k")
+    grid = day_grid(pairs, start, end)
+    out = score_rows(grid, totals, counts, ["date", "device"], ("term", "device"))
+    return out.select("date", "device", "term", "searches", "score")
+
+
+def region_share_change(
+    log: DataFrame,
+    tracked: DataFrame,
+    regions: DataFrame,
+    as_of: DateLike,
+    days: int = 28,
+    country: str = "XA",
+    category: int = 396,
+) -> DataFrame:
+    """Change of each headline term's share of search per region between two
+    back-to-back windows: ``recent`` (the ``days`` days ending at ``as_of``)
+    and ``base`` (the ``days`` days before those).
+
+    A share is the term's searches over all counted searches of the region in
+    that window, 0 when the region had none. Every region of the country is
+    listed for every term. Columns: geo_code, geo_name, term, base_searches,
+    recent_searches, base_share, recent_share, change.
+    """
+    end = as_date(as_of)
+    split = F.date_sub(end, days - 1)
+    rows = search_rows(
+        log,
+        start=F.date_sub(end, 2 * days - 1),
+        end=end,
+        country=country,
+        category=category,
+        place="region_code",
+    ).withColumnRenamed("place", "geo_code")
+    rows = rows.withColumn("recent", F.col("date") >= split)
+    terms = featured_terms(tracked)
+    totals, counts = term_tallies(tag_terms(rows, terms), ["geo_code", "recent"])
+
+    def split_sum(c: str, recent: bool) -> F.Column:
+        return F.sum(F.when(F.col("recent") == F.lit(recent), F.col(c)).otherwise(F.lit(0)))
+
+    cnt = counts.groupBy("geo_code", "term").agg(
+        split_sum("searches", False).alias("base_searches"),
+        split_sum("searches", True).alias("recent_searches"),
+    )
+    tot = totals.groupBy("geo_code").agg(
+        split_sum("total", False).alias("base_total"),
+        split_sum("total", True).alias("recent_total"),
+    )
+    grid = place_grid(terms.select("term").distinct(), places(regions, "region", country))
+    g = grid.join(cnt, ["geo_code", "term"], "left").join(tot, "geo_code", "left")
+    base_share = share_of("base_searches", "base_total")
+    recent_share = share_of("recent_searches", "recent_total")
+    return g.select(
+        "geo_code",
+        "geo_name",
+        "term",
+        F.coalesce(F.col("base_searches"), F.lit(0)).cast("long").alias("base_searches"),
+        F.coalesce(F.col("recent_searches"), F.lit(0)).cast("long").alias("recent_searches"),
+        base_share.alias("base_share"),
+        recent_share.alias("recent_share"),
+        (recent_share - base_share).alias("change"),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchpulse.functions.dates import DateLike
-from searchpulse.operators import catchup, interest, rankings, responses, searchlog
+from searchpulse.operators import catchup, interest, rankings, responses, searchlog, sessions
 from searchpulse.operators.reshape import wide_to_long
 from searchpulse.operators.terms import featured_terms, group_terms
 from searchpulse.operators.upsert import backfill, latest_run_rows
@@ -102,6 +102,13 @@ def related_queries_job(spark: SparkSession, base: str) -> DataFrame:
     return rankings.related_queries(t.search_log, t.tracked_terms)
 
 
+def session_funnel_to_term_job(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Per headline term, sessions reaching it straight from an untracked query
+    and the ``k`` queries that led there most."""
+    t = _t(spark, base)
+    return sessions.session_funnel_to_term(t.search_log, t.tracked_terms, k)
+
+
 def term_pairs_in_sessions_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return rankings.term_pairs_in_sessions(t.search_log, t.tracked_terms)
@@ -181,6 +188,25 @@ def interest_by_region_daily_job(
     return interest.interest_by_region_daily(t.search_log, t.tracked_terms, t.regions, start, end)
 
 
+def term_interest_by_device_job(
+    spark: SparkSession, base: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Daily headline-term scores per device class, each scaled per term and device."""
+    t = _t(spark, base)
+    return interest.interest_by_device(t.search_log, t.tracked_terms, start, end, TRACKED_COUNTRY, TRACKED_CATEGORY)
+
+
+def region_share_change_job(
+    spark: SparkSession, base: str, as_of: DateLike = PERIOD_END, days: int = 28
+) -> DataFrame:
+    """Per region and headline term, the share of search in the last ``days``
+    days against the ``days`` days before."""
+    t = _t(spark, base)
+    return interest.region_share_change(
+        t.search_log, t.tracked_terms, t.regions, as_of, days, TRACKED_COUNTRY, TRACKED_CATEGORY
+    )
+
+
 def monthly_interest_by_region_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return interest.monthly_interest_by_region(t.search_log, t.tracked_terms, t.regions)

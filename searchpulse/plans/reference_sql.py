@@ -570,6 +570,73 @@ SELECT geo_name, geo_code, {', '.join(f'CAST({c} AS SMALLINT)' for c in COLS)},
 """
 
 # Queries with an exact statement in SQL, by registered name.
+TERM_INTEREST_BY_DEVICE = f"""
+WITH s AS (
+  SELECT event_id, {_day('event_ts')} AS date, {_norm('query_text')} AS query, device
+  FROM search_log
+  WHERE country = 'XA' AND category = 396 AND device IS NOT NULL
+    AND timezone('UTC', event_ts) >= TIMESTAMP '{PERIOD_START}'
+    AND timezone('UTC', event_ts) < TIMESTAMP '{PERIOD_END_NEXT}'),
+f AS ({FEATURED}),
+tot AS (SELECT date, device, count(DISTINCT event_id) AS total FROM s GROUP BY ALL),
+cnt AS (SELECT s.date, s.device, f.term, count(DISTINCT s.event_id) AS searches
+        FROM s JOIN f ON s.query = f.query GROUP BY ALL),
+grid AS (SELECT d.date, v.device, t.term FROM ({_days(PERIOD_START, PERIOD_END_NEXT)}) d,
+         (SELECT DISTINCT device FROM s) v, (SELECT DISTINCT term FROM f) t),
+sh AS (SELECT g.date, g.device, g.term, coalesce(c.searches, 0) AS searches,
+              CASE WHEN t.total > 0 THEN coalesce(c.searches, 0)::DOUBLE / t.total ELSE 0.0 END AS share
+       FROM grid g LEFT JOIN cnt c USING (date, device, term) LEFT JOIN tot t USING (date, device)),
+pk AS (SELECT *, max(share) OVER (PARTITION BY term, device) AS peak FROM sh)
+SELECT date, device, term, searches, {_score('share', 'peak')} AS score FROM pk
+"""
+
+# Recent window: the 28 days ending 2025-02-28; base window: the 28 days before.
+REGION_SHARE_CHANGE = f"""
+WITH s AS ({_counted('2025-01-04', PERIOD_END_NEXT, "AND region_code IS NOT NULL")}),
+f AS ({FEATURED}),
+p AS (SELECT event_id, region_code AS geo_code, query, date >= DATE '2025-02-01' AS recent FROM s),
+tot AS (SELECT geo_code,
+               count(DISTINCT event_id) FILTER (WHERE NOT recent) AS base_total,
+               count(DISTINCT event_id) FILTER (WHERE recent) AS recent_total
+        FROM p GROUP BY ALL),
+cnt AS (SELECT p.geo_code, f.term,
+               count(DISTINCT p.event_id) FILTER (WHERE NOT recent) AS base_searches,
+               count(DISTINCT p.event_id) FILTER (WHERE recent) AS recent_searches
+        FROM p JOIN f ON p.query = f.query GROUP BY ALL),
+grid AS (SELECT r.geo_code, r.geo_name, t.term FROM regions r, (SELECT DISTINCT term FROM f) t
+         WHERE r.level = 'region' AND r.country_code = 'XA'),
+j AS (SELECT g.geo_code, g.geo_name, g.term,
+             coalesce(c.base_searches, 0) AS base_searches,
+             coalesce(c.recent_searches, 0) AS recent_searches,
+             CASE WHEN t.base_total > 0 THEN coalesce(c.base_searches, 0)::DOUBLE / t.base_total ELSE 0.0 END AS base_share,
+             CASE WHEN t.recent_total > 0 THEN coalesce(c.recent_searches, 0)::DOUBLE / t.recent_total ELSE 0.0 END
+               AS recent_share
+      FROM grid g LEFT JOIN cnt c USING (geo_code, term) LEFT JOIN tot t USING (geo_code))
+SELECT *, recent_share - base_share AS change FROM j
+"""
+
+SESSION_FUNNEL_TO_TERM = f"""
+WITH first AS (
+  SELECT event_id, arg_min(struct_pack(s := session_id, t := event_ts, q := query_text), received_ts) AS d
+  FROM search_log GROUP BY 1),
+o AS (SELECT event_id, d.s AS session_id, d.t AS event_ts, {_norm('d.q')} AS query FROM first),
+tr AS ({TRACKED_TEXTS}),
+m AS (SELECT o.*, tr.term IS NOT NULL AS tracked FROM o LEFT JOIN tr ON o.query = tr.term),
+w AS (SELECT *,
+             lag(query) OVER (PARTITION BY session_id ORDER BY event_ts, event_id) AS prev_query,
+             lag(tracked) OVER (PARTITION BY session_id ORDER BY event_ts, event_id) AS prev_tracked
+      FROM m),
+f AS ({FEATURED}),
+led AS (SELECT f.term, w.session_id, w.prev_query AS lead FROM w JOIN f ON w.query = f.query
+        WHERE NOT w.prev_tracked AND w.prev_query IS NOT NULL AND w.prev_query <> ''),
+c AS (SELECT term, lead AS query, count(DISTINCT session_id) AS sessions FROM led GROUP BY ALL),
+r AS (SELECT term, count(DISTINCT session_id) AS reached FROM led GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY sessions DESC, query) AS rank FROM c)
+SELECT k.term, r.reached, CAST(k.rank AS INTEGER) AS rank, k.query, k.sessions
+FROM k JOIN r USING (term) WHERE k.rank <= 10
+"""
+
+
 REFERENCE_SQL = {
     "daily_search_counts": DAILY_SEARCH_COUNTS,
     "interest_over_time": INTEREST_OVER_TIME,
@@ -616,4 +683,7 @@ REFERENCE_SQL = {
     "csv_handoff_daily": CSV_HANDOFF_DAILY,
     "csv_handoff_region": CSV_HANDOFF_REGION,
     "region_interest_job": REGION_INTEREST_JOB,
+    "term_interest_by_device": TERM_INTEREST_BY_DEVICE,
+    "region_share_change": REGION_SHARE_CHANGE,
+    "session_funnel_to_term": SESSION_FUNNEL_TO_TERM,
 }

@@ -54,6 +54,9 @@ JOBS = {
     "csv_handoff_daily": jobs.csv_handoff_daily_job,
     "csv_handoff_region": jobs.csv_handoff_region_job,
     "region_interest_job": jobs.region_interest_job,
+    "term_interest_by_device": jobs.term_interest_by_device_job,
+    "region_share_change": jobs.region_share_change_job,
+    "session_funnel_to_term": jobs.session_funnel_to_term_job,
 }
 
 
