@@ -4,7 +4,6 @@ small search logs made up for each test, checked against brute force."""
 import datetime as dt
 import random
 
-
 from searchpulse.operators.sessions import previous_search, session_funnel_to_term
 from searchpulse.sources.tables import SEARCH_LOG, TRACKED_TERMS
 
