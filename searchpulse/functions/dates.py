@@ -51,6 +51,11 @@ def utc_day(ts: str | Column) -> Column:
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
 
 
+def timestamp_to_date(ts: str | Column) -> Column:
+    """A timestamp key cut to its calendar day, so it fits a DATE column."""
+    return utc_day(ts)
+
+
 def local_day(ts: str | Column, offset_minutes: int = 0) -> Column:
     """Day of a timestamp when days are cut ``offset_minutes`` behind UTC.
 
@@ -62,6 +67,11 @@ def local_day(ts: str | Column, offset_minutes: int = 0) -> Column:
     return F.to_date(c)
 
 
+def offset_day(ts: str | Column, minutes: int) -> Column:
+    """Day of a timestamp in a time zone ``minutes`` behind UTC (see :func:`local_day`)."""
+    return local_day(ts, minutes)
+
+
 def day_start(d: DateLike, days_after: int = 0) -> Column:
     """Start of a UTC day as a TIMESTAMP, optionally some days later.
 

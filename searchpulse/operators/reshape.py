@@ -174,3 +174,20 @@ def align_by_join(series: Sequence[DataFrame], key: str, null_safe: bool = True)
         else:
             out = out.join(s, key)
     return out
+
+
+def align_by_date(long_df: DataFrame, columns: Sequence[str], value: str = "score") -> DataFrame:
+    """Per-term daily series ``(date, column, value)`` side by side, keeping
+    only dates that every listed term has (an inner join on date)."""
+    return align_terms(long_df, ["date"], columns, value, require_all=True)
+
+
+def align_by_region(
+    long_df: DataFrame, columns: Sequence[str], first_term: str, value: str = "score"
+) -> DataFrame:
+    """Per-term regional slices ``(geo_name, geo_code, term, column, value)``
+    side by side by region name, keeping names every listed term has; the code
+    is the one on ``first_term``'s row. Columns: geo_name, geo_code, columns..."""
+    wide = align_terms(long_df, ["geo_name"], columns, value, require_all=True)
+    codes = carry_geo_code(long_df, first_term)
+    return wide.join(codes, "geo_name", "left").select("geo_name", "geo_code", *columns)

@@ -21,6 +21,16 @@ def delete_matching(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -
     return history.join(batch.select(*keys).distinct(), keys, "left_anti").select(*history.columns)
 
 
+def delete_matching_dates(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Daily history without the dates the batch brings."""
+    return delete_matching(history, batch, ["date"])
+
+
+def delete_matching_region_months(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Regional history without the (code, month label) keys the batch brings."""
+    return delete_matching(history, batch, ["geo_code", "month_label"])
+
+
 def insert_all(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Every history row and every batch row, duplicates kept, history's columns."""
     return history.unionByName(batch.select(*history.columns))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from searchpulse.functions.dates import DateLike
 from searchpulse.operators import catchup, interest, rankings, responses, searchlog, sessions
 from searchpulse.operators.reshape import wide_to_long
+from searchpulse.operators.searches import bounded_broadcast
 from searchpulse.operators.terms import featured_terms, group_terms
 from searchpulse.operators.upsert import backfill, latest_run_rows
 from searchpulse.plans.loads import (
@@ -284,7 +285,7 @@ def compare_group_series_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     groups = group_terms(t.tracked_terms).select("compare_group", "term", "column")
     long_df = t.daily_history.unpivot(["date"], FEATURED_COLUMNS, "column", "score")
-    return long_df.join(F.broadcast(groups), "column").select("compare_group", "date", "term", "score")
+    return long_df.join(bounded_broadcast(groups), "column").select("compare_group", "date", "term", "score")
 
 
 def history_duplicate_keys_job(spark: SparkSession, base: str) -> DataFrame:

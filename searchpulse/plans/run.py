@@ -52,6 +52,12 @@ def report_rows(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def load_report(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
+    """One row per load: process, status, error and counts of rows staged,
+    deleted, kept and stored."""
+    return report_rows(spark, results)
+
+
 def record(store: HistoryStore, report: DataFrame, run_label: str) -> DataFrame:
     """Append report rows to the audit table and record one notice per load."""
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
