@@ -358,3 +358,105 @@ def region_share_change(
         recent_share.alias("recent_share"),
         (recent_share - base_share).alias("change"),
     )
+
+
+def term_correlations(daily: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation of the daily scores of every two headline terms.
+
+    ``daily`` is long, ``(date, term, column, score)``, one row per day and
+    term; ``columns`` are the term columns of the history tables, in order.
+    The days are pivoted into one row per day, and every pair's correlation
+    is one aggregate over those rows, so no pairs of rows are ever formed.
+    A pair whose series is constant on either side has no correlation (NULL).
+    Columns: term_a, term_b, days, correlation; term_a's column comes first
+    in ``columns``.
+    """
+    columns = list(columns)
+    wide = daily.groupBy("date").pivot("column", columns).agg(F.first("score").cast("double"))
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
+
+    def both(x: str, y: str) -> F.Column:
+        return F.when(F.col(y).isNotNull(), F.col(x))
+
+    # Population moments over the days both terms have; the correlation is
+    # divided out only when both deviations are positive, so a constant
+    # series gives NULL instead of a division by zero.
+    stats = []
+    for a, b in pairs:
+        key = f"{a}__{b}"
+        stats += [
+            F.covar_pop(both(a, b), both(b, a)).alias(f"cov_{key}"),
+            F.stddev_pop(both(a, b)).alias(f"sa_{key}"),
+            F.stddev_pop(both(b, a)).alias(f"sb_{key}"),
+            F.count(both(a, b)).alias(f"n_{key}"),
+        ]
+    one = wide.agg(*stats)
+
+    def correlation(key: str) -> F.Column:
+        sa, sb = F.col(f"sa_{key}"), F.col(f"sb_{key}")
+        return F.when((sa > 0) & (sb > 0), F.col(f"cov_{key}") / (sa * sb))
+
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("column_a"),
+                F.lit(b).alias("column_b"),
+                F.col(f"n_{a}__{b}").alias("days"),
+                correlation(f"{a}__{b}").alias("correlation"),
+            )
+            for a, b in pairs
+        ]
+    )
+    long_pairs = one.select(F.explode(rows).alias("p")).select("p.*")
+    names = daily.select("column", "term").distinct()
+    a_names = names.select(F.col("column").alias("column_a"), F.col("term").alias("term_a"))
+    b_names = names.select(F.col("column").alias("column_b"), F.col("term").alias("term_b"))
+    return (
+        long_pairs.join(bounded_broadcast(a_names), "column_a")
+        .join(bounded_broadcast(b_names), "column_b")
+        .select("term_a", "term_b", "days", "correlation")
+    )
+
+
+# ISO weekday numbers (1 = Monday) and their English three-letter names.
+WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
+
+
+def weekday_profile(
+    log: DataFrame,
+    tracked: DataFrame,
+    start: DateLike,
+    end: DateLike,
+    country: str = "XA",
+    category: int = 396,
+) -> DataFrame:
+    """How each headline term's share of search varies over the week.
+
+    Per term and ISO weekday: the window days falling on it, the matching
+    searches, the mean daily share (days with no search count as 0) and an
+    index: that mean over the term's mean daily share across all window days,
+    times 100 (NULL when the term has no share at all).
+    Columns: term, weekday, day_name, days, searches, mean_share, index.
+    """
+    terms = featured_terms(tracked)
+    totals, counts = _tallies(log, terms, ["date"], start=start, end=end, country=country, category=category)
+    listed = terms.select("term", "column").distinct()
+    daily = score_rows(day_grid(listed, start, end), totals, counts, ["date"])
+    iso = (F.dayofweek("date") + F.lit(5)) % F.lit(7) + F.lit(1)
+    per_day = daily.select("term", iso.alias("weekday"), "searches", "share")
+    by_weekday = per_day.groupBy("term", "weekday").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("searches").cast("long").alias("searches"),
+        F.avg("share").alias("mean_share"),
+    )
+    overall = per_day.groupBy("term").agg(F.avg("share").alias("_overall"))
+    names = F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("weekday"))
+    return by_weekday.join(overall, "term").select(
+        "term",
+        F.col("weekday").cast("int"),
+        names.alias("day_name"),
+        "days",
+        "searches",
+        "mean_share",
+        F.when(F.col("_overall") > 0, F.col("mean_share") / F.col("_overall") * F.lit(100.0)).alias("index"),
+    )

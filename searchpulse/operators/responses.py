@@ -315,3 +315,30 @@ def history_duplicate_keys(daily_history: DataFrame, region_history: DataFrame)
         F.lit("region").alias("source"), F.lit(None).cast("date").alias("date"), "geo_code", "month_label", "rows"
     )
     return d.unionByName(r)
+
+
+def daily_history_gaps(daily_history: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Dates of the daily history that need a backfill.
+
+    Every date from the earliest to the latest stored date is checked: a date
+    with no stored row, or whose rows hold a NULL score in any term column, is
+    listed. Rows with a NULL date are left out (see the duplicate-key audit).
+    Columns: date, rows, null_scores (NULL term cells over the date's rows).
+    """
+    columns = list(columns)
+    dated = daily_history.where(F.col("date").isNotNull())
+    nulls = sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
+    per_date = dated.groupBy("date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(nulls).cast("long").alias("null_scores")
+    )
+    span = dated.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    calendar = span.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    return (
+        calendar.join(per_date, "date", "left")
+        .select(
+            "date",
+            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.col("null_scores"), F.lit(0)).cast("long").alias("null_scores"),
+        )
+        .where((F.col("rows") == 0) | (F.col("null_scores") > 0))
+    )

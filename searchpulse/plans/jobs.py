@@ -208,6 +208,25 @@ def region_share_change_job(
     )
 
 
+def term_interest_correlation_job(
+    spark: SparkSession, base: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Correlation of the daily scores of every two headline terms over a window."""
+    t = _t(spark, base)
+    daily = interest.featured_daily_interest(
+        t.search_log, t.tracked_terms, start, end, TRACKED_COUNTRY, TRACKED_CATEGORY
+    )
+    return interest.term_correlations(daily, FEATURED_COLUMNS)
+
+
+def term_weekday_profile_job(
+    spark: SparkSession, base: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Each headline term's mean share of search per weekday, and its weekday index."""
+    t = _t(spark, base)
+    return interest.weekday_profile(t.search_log, t.tracked_terms, start, end, TRACKED_COUNTRY, TRACKED_CATEGORY)
+
+
 def monthly_interest_by_region_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return interest.monthly_interest_by_region(t.search_log, t.tracked_terms, t.regions)
@@ -371,6 +390,11 @@ def missing_responses_job(spark: SparkSession, base: str) -> DataFrame:
     return responses.missing_responses(t.daily_responses, t.region_responses, t.tracked_terms)
 
 
+def daily_history_gaps_job(spark: SparkSession, base: str) -> DataFrame:
+    """Dates between the first and last stored date with no row or a NULL score."""
+    return responses.daily_history_gaps(_t(spark, base).daily_history, FEATURED_COLUMNS)
+
+
 def geo_code_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
     return responses.geo_code_conflicts(_t(spark, base).region_responses)
 

@@ -637,6 +637,53 @@ FROM k JOIN r USING (term) WHERE k.rank <= 10
 """
 
 
+# The ten term columns as a DuckDB list, in history-table order.
+COLS_LIST = "[" + ", ".join(f"'{c}'" for c in COLS) + "]"
+
+TERM_INTEREST_CORRELATION = f"""
+WITH d AS ({_featured_daily(PERIOD_START, PERIOD_END_NEXT)}),
+o AS (SELECT unnest({COLS_LIST}) AS col, generate_subscripts({COLS_LIST}, 1) AS pos),
+p AS (SELECT a.term AS term_a, b.term AS term_b, a.score::DOUBLE AS x, b.score::DOUBLE AS y
+      FROM d a JOIN d b ON a.date = b.date
+      JOIN o oa ON oa.col = a.col JOIN o ob ON ob.col = b.col
+      WHERE oa.pos < ob.pos),
+s AS (SELECT term_a, term_b, count(*) AS days, corr(x, y) AS r, stddev_pop(x) AS sx, stddev_pop(y) AS sy
+      FROM p GROUP BY ALL)
+SELECT term_a, term_b, days, CASE WHEN sx > 0 AND sy > 0 THEN r END AS correlation FROM s
+"""
+
+TERM_WEEKDAY_PROFILE = f"""
+WITH s AS ({_counted()}),
+f AS ({FEATURED}),
+tot AS (SELECT date, count(DISTINCT event_id) AS total FROM s GROUP BY date),
+cnt AS (SELECT s.date, f.term, count(DISTINCT s.event_id) AS searches
+        FROM s JOIN f ON s.query = f.query GROUP BY ALL),
+grid AS (SELECT d.date, f.term FROM ({_days(PERIOD_START, PERIOD_END_NEXT)}) d, (SELECT DISTINCT term FROM f) f),
+w AS (SELECT g.term, isodow(g.date) AS weekday, coalesce(c.searches, 0) AS searches,
+             CASE WHEN t.total > 0 THEN coalesce(c.searches, 0)::DOUBLE / t.total ELSE 0.0 END AS share
+      FROM grid g LEFT JOIN cnt c USING (date, term) LEFT JOIN tot t USING (date)),
+o AS (SELECT term, avg(share) AS overall FROM w GROUP BY term),
+b AS (SELECT term, weekday, count(*) AS days, sum(searches) AS searches, avg(share) AS mean_share
+      FROM w GROUP BY ALL)
+SELECT b.term, CAST(b.weekday AS INTEGER) AS weekday,
+       ['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'][b.weekday] AS day_name,
+       b.days, b.searches, b.mean_share,
+       CASE WHEN o.overall > 0 THEN b.mean_share / o.overall * 100.0 END AS index
+FROM b JOIN o USING (term)
+"""
+
+DAILY_HISTORY_GAPS = f"""
+WITH h AS (SELECT * FROM daily_history WHERE date IS NOT NULL),
+per AS (SELECT date, count(*) AS rows,
+               sum({" + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in COLS)}) AS null_scores
+        FROM h GROUP BY date),
+cal AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM h),
+j AS (SELECT c.date, coalesce(p.rows, 0) AS rows, coalesce(p.null_scores, 0) AS null_scores
+      FROM cal c LEFT JOIN per p USING (date))
+SELECT * FROM j WHERE rows = 0 OR null_scores > 0
+"""
+
+
 REFERENCE_SQL = {
     "daily_search_counts": DAILY_SEARCH_COUNTS,
     "interest_over_time": INTEREST_OVER_TIME,
@@ -686,4 +733,7 @@ REFERENCE_SQL = {
     "term_interest_by_device": TERM_INTEREST_BY_DEVICE,
     "region_share_change": REGION_SHARE_CHANGE,
     "session_funnel_to_term": SESSION_FUNNEL_TO_TERM,
+    "term_interest_correlation": TERM_INTEREST_CORRELATION,
+    "term_weekday_profile": TERM_WEEKDAY_PROFILE,
+    "daily_history_gaps": DAILY_HISTORY_GAPS,
 }

@@ -57,6 +57,9 @@ JOBS = {
     "term_interest_by_device": jobs.term_interest_by_device_job,
     "region_share_change": jobs.region_share_change_job,
     "session_funnel_to_term": jobs.session_funnel_to_term_job,
+    "term_interest_correlation": jobs.term_interest_correlation_job,
+    "term_weekday_profile": jobs.term_weekday_profile_job,
+    "daily_history_gaps": jobs.daily_history_gaps_job,
 }
 
 
