@@ -132,7 +132,7 @@ def load_region(store: HistoryStore, history: DataFrame, batch: DataFrame) -> Lo
     )
 
 
-def daily_pipeline(
+def daily_flow(
     store: HistoryStore, log: DataFrame, tracked: DataFrame, history: DataFrame, as_of: DateLike, months: int = 1
 ) -> LoadResult:
     """The daily flow for one run: score the trailing window from the log,
@@ -140,7 +140,7 @@ def daily_pipeline(
     return load_daily(store, history, daily_batch(log, tracked, as_of, months))
 
 
-def region_pipeline(
+def region_flow(
     store: HistoryStore,
     log: DataFrame,
     tracked: DataFrame,

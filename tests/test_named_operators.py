@@ -6,7 +6,7 @@ import datetime as dt
 from searchpulse.functions.dates import offset_day, timestamp_to_date
 from searchpulse.operators.reshape import align_by_date, align_by_region
 from searchpulse.operators.upsert import delete_matching_dates, delete_matching_region_months
-from searchpulse.plans.loads import daily_pipeline
+from searchpulse.plans.loads import daily_flow
 from searchpulse.plans.run import load_report
 from searchpulse.session import new_run_folder
 from searchpulse.sources.store import HistoryStore, ensure_tables
@@ -46,7 +46,7 @@ def test_named_deletes_never_match_null_keys(spark):
     assert [tuple(r) for r in delete_matching_region_months(region, rb).collect()] == [("A", "Jul", 2)]
 
 
-def test_daily_pipeline_loads_and_reports(spark):
+def test_daily_flow_loads_and_reports(spark):
     # Made-up searches for two headline terms on two days.
     t0 = dt.datetime(2024, 5, 30, 12)
     log_rows = []
@@ -60,10 +60,10 @@ def test_daily_pipeline_loads_and_reports(spark):
          (2, "Teo Quintarra", 396, True, None, dt.date(2024, 1, 1), None)],
         TRACKED_TERMS,
     )
-    store = HistoryStore(spark, new_run_folder(spark, "pipeline_test"))
+    store = HistoryStore(spark, new_run_folder(spark, "daily_flow_test"))
     history = spark.createDataFrame([], DAILY_HISTORY)
     ensure_tables(store, "daily_history", DAILY_HISTORY, history)
-    result = daily_pipeline(store, log, tracked, history, "2024-05-31")
+    result = daily_flow(store, log, tracked, history, "2024-05-31")
     assert result.status == "success", result.error
     stored = {r.date: r for r in store.read("daily_history").collect()}
     assert len(stored) == 32  # 2024-04-30 .. 2024-05-31
