@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from searchpulse.functions.dates import DateLike, day_start, local_day
 from searchpulse.functions.text import normalize_query
@@ -88,9 +89,30 @@ def search_rows(
     return rows.select(*cols)
 
 
-def small_enough(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counted, not estimated)."""
-    return df.limit(limit + 1).count() <= limit
+# Largest payload, summed over the rows' values, that is broadcast. Text
+# columns are counted by their UTF-8 length and other values as 8 bytes, so a
+# list of long texts is not broadcast just because it has few rows.
+BROADCAST_BYTES_LIMIT = 64 * 1024 * 1024
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    widths = [
+        F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
+        if isinstance(f.dataType, (T.StringType, T.BinaryType))
+        else F.lit(8)
+        for f in df.schema.fields
+    ]
+    return sum(widths[1:], widths[0]) if widths else F.lit(0)
+
+
+def small_enough(df: DataFrame, limit: int, max_bytes: int = BROADCAST_BYTES_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows whose values add up to at
+    most ``max_bytes`` (counted, not estimated, in one job that reads at most
+    ``limit + 1`` rows)."""
+    r = df.limit(limit + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df).cast("long")).alias("b")
+    ).first()
+    return r["n"] <= limit and (r["b"] or 0) <= max_bytes
 
 
 # Dimension rows (places, months, term lists) broadcast into joins; each use
@@ -99,7 +121,8 @@ BROADCAST_DIM_LIMIT = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_DIM_LIMIT) -> DataFrame:
-    """Broadcast hint only when ``df`` is proven to hold at most ``limit`` rows."""
+    """Broadcast hint only when ``df`` is proven to hold at most ``limit`` rows
+    and :data:`BROADCAST_BYTES_LIMIT` bytes of values."""
     return F.broadcast(df) if small_enough(df, limit) else df
 
 

@@ -197,3 +197,14 @@ def test_term_pairs_match_brute_force(spark):
     got = {(r.term_a, r.term_b): r.sessions for r in
            term_pairs_in_sessions(log_rows(spark, rows), tracked_rows(spark, ["a", "b", "c"])).collect()}
     assert got == {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1}
+
+
+def test_broadcast_bound_counts_rows_and_bytes(spark):
+    from searchpulse.operators.searches import small_enough
+
+    # Texts count by UTF-8 length ("ñ" is 2 bytes), other values as 8 bytes.
+    df = spark.createDataFrame([("abc", 1), (None, 2), ("ñ", None)], "a string, b int")
+    assert small_enough(df, 3, max_bytes=29)
+    assert not small_enough(df, 3, max_bytes=28)
+    assert not small_enough(df, 2)
+    assert small_enough(spark.createDataFrame([], "a string"), 0)
