@@ -9,10 +9,13 @@ Plan shape, for a log of any size:
 1. One scan with the time window, country and category pushed into Parquet.
 2. Each row is tagged with the tracked term its normalised text equals (a
    broadcast join when the term list is small enough, checked by counting it).
-3. One shuffle keyed by ``event_id``. Both the per-key totals and the per-term
-   counts drop duplicate deliveries inside that partitioning, so they need no
-   further exchange of raw rows; only partial counts move afterwards. Keying on
-   ``event_id`` spreads a hot term or a dominant region evenly.
+3. One shuffle of raw rows, keyed by ``event_id`` and the counting keys, after
+   a map-side partial aggregation that folds repeated deliveries of a search
+   inside each task. Both the per-key totals and the per-term counts come out
+   of that one exchange; only partial counts move afterwards. Keying on
+   ``event_id`` spreads a hot term or a dominant region evenly, and the partial
+   aggregation keeps a search delivered millions of times from landing whole
+   in one task.
 """
 
 from __future__ import annotations
@@ -138,17 +141,9 @@ def tag_terms(rows: DataFrame, terms: DataFrame, limit: int = BROADCAST_TERMS_LI
     return rows.join(side, "query", "left")
 
 
-def by_event(rows: DataFrame) -> DataFrame:
-    """Hash-partition rows by ``event_id`` so deliveries of a search meet."""
-    return rows.repartition("event_id")
-
-
 def count_events(rows: DataFrame, keys: Sequence[str], name: str = "searches") -> DataFrame:
-    """Distinct ``event_id`` per group of ``keys``.
-
-    When ``rows`` is already partitioned by ``event_id`` (see :func:`by_event`)
-    the duplicate removal runs inside each partition with no extra shuffle.
-    """
+    """Distinct ``event_id`` per group of ``keys``; the duplicate removal
+    aggregates partially in each task before it shuffles."""
     keys = list(keys)
     return (
         rows.dropDuplicates(["event_id", *keys])
@@ -160,13 +155,14 @@ def count_events(rows: DataFrame, keys: Sequence[str], name: str = "searches") -
 def tally_frame(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts per key and term (``term`` NULL for the key's total) as a plan.
 
-    Each search is reduced, inside its ``event_id`` partition, to one row per
-    key with the set of terms its deliveries matched; exploding that set with
-    a NULL marker and counting gives every (key, term) count and every key's
-    total from the one shuffle of raw rows. Columns: keys..., term, n.
+    Each search is reduced to one row per key with the set of terms its
+    deliveries matched (partially in each task, then once more after the
+    shuffle); exploding that set with a NULL marker and counting gives every
+    (key, term) count and every key's total from the one shuffle of raw rows.
+    Columns: keys..., term, n.
     """
     keys = list(keys)
-    per_search = by_event(tagged).groupBy("event_id", *keys).agg(
+    per_search = tagged.groupBy("event_id", *keys).agg(
         F.collect_set("term").alias("terms")
     )
     with_total = F.array_union(F.array(F.lit(None).cast("string")), F.col("terms"))

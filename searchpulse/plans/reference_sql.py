@@ -684,6 +684,38 @@ SELECT * FROM j WHERE rows = 0 OR null_scores > 0
 """
 
 
+LATE_ARRIVAL_SCORE_DRIFT = f"""
+WITH e AS (
+  SELECT event_id, {_day('event_ts')} AS date, {_norm('query_text')} AS query, received_ts
+  FROM search_log
+  WHERE country = 'XA' AND category = 396
+    AND timezone('UTC', event_ts) >= TIMESTAMP '2024-02-01'
+    AND timezone('UTC', event_ts) < TIMESTAMP '{PERIOD_END_NEXT}'),
+f AS ({FEATURED}),
+s AS (SELECT event_id, date, {_day('min(received_ts)')} AS recv_day FROM e GROUP BY ALL),
+m AS (SELECT DISTINCT e.event_id, e.date, f.term FROM e JOIN f ON e.query = f.query),
+runs AS (SELECT CAST(d AS DATE) AS as_of FROM range(DATE '{PERIOD_START}', DATE '{PERIOD_END_NEXT}', INTERVAL 1 DAY) t(d)),
+w AS (SELECT as_of, CAST(unnest(generate_series(as_of - INTERVAL 1 MONTH, as_of, INTERVAL 1 DAY)) AS DATE) AS date
+      FROM runs),
+tot AS (SELECT w.as_of, w.date, count(*) FILTER (WHERE s.recv_day <= w.as_of) AS t_run, count(*) AS t_final
+        FROM w JOIN s USING (date) GROUP BY ALL),
+cnt AS (SELECT w.as_of, w.date, m.term,
+               count(*) FILTER (WHERE s.recv_day <= w.as_of) AS c_run, count(*) AS c_final
+        FROM w JOIN s USING (date) JOIN m USING (event_id, date) GROUP BY ALL),
+j AS (SELECT c.as_of, c.date, c.term,
+             CASE WHEN t.t_run > 0 THEN c.c_run::DOUBLE / t.t_run ELSE 0.0 END AS s_run,
+             CASE WHEN t.t_final > 0 THEN c.c_final::DOUBLE / t.t_final ELSE 0.0 END AS s_final
+      FROM cnt c JOIN tot t USING (as_of, date)),
+pk AS (SELECT *, max(s_run) OVER (PARTITION BY as_of, term) AS p_run,
+                 max(s_final) OVER (PARTITION BY as_of, term) AS p_final
+       FROM j),
+sc AS (SELECT as_of, date, term, {_score('s_run', 'p_run')} AS score_at_run,
+              {_score('s_final', 'p_final')} AS score_final
+       FROM pk)
+SELECT * FROM sc WHERE score_at_run <> score_final
+"""
+
+
 REFERENCE_SQL = {
     "daily_search_counts": DAILY_SEARCH_COUNTS,
     "interest_over_time": INTEREST_OVER_TIME,
@@ -736,4 +768,5 @@ REFERENCE_SQL = {
     "term_interest_correlation": TERM_INTEREST_CORRELATION,
     "term_weekday_profile": TERM_WEEKDAY_PROFILE,
     "daily_history_gaps": DAILY_HISTORY_GAPS,
+    "late_arrival_score_drift": LATE_ARRIVAL_SCORE_DRIFT,
 }

@@ -60,6 +60,7 @@ JOBS = {
     "term_interest_correlation": jobs.term_interest_correlation_job,
     "term_weekday_profile": jobs.term_weekday_profile_job,
     "daily_history_gaps": jobs.daily_history_gaps_job,
+    "late_arrival_score_drift": jobs.late_arrival_score_drift_job,
 }
 
 
