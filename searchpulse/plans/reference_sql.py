@@ -716,6 +716,28 @@ SELECT * FROM sc WHERE score_at_run <> score_final
 """
 
 
+# Default runs: the latest pair whose landed dates overlap, ordered by the
+# later run's date and id, then the earlier run's; else the two latest runs.
+HISTORY_CHANGE_BETWEEN_RUNS = """
+WITH d AS (SELECT DISTINCT run_id, run_date, term, date, score FROM daily_responses),
+runs AS (SELECT run_id, run_date, min(date) AS lo, max(date) AS hi FROM d GROUP BY ALL),
+pairs AS (SELECT a.run_id AS old_run, b.run_id AS new_run, b.run_date AS bd, a.run_date AS ad
+          FROM runs a JOIN runs b
+            ON (b.run_date > a.run_date OR (b.run_date = a.run_date AND b.run_id > a.run_id))
+           AND a.hi >= b.lo AND b.hi >= a.lo),
+latest AS (SELECT run_id, row_number() OVER (ORDER BY run_date DESC, run_id DESC) AS k FROM runs),
+pick AS (
+  SELECT * FROM (SELECT old_run, new_run FROM pairs ORDER BY bd DESC, new_run DESC, ad DESC, old_run DESC LIMIT 1)
+  UNION ALL
+  SELECT (SELECT run_id FROM latest WHERE k = 2), (SELECT run_id FROM latest WHERE k = 1)
+  WHERE NOT EXISTS (SELECT 1 FROM pairs)),
+o AS (SELECT DISTINCT term, date, score AS old_score FROM d WHERE run_id = (SELECT old_run FROM pick)),
+n AS (SELECT DISTINCT term, date, score AS new_score FROM d WHERE run_id = (SELECT new_run FROM pick))
+SELECT term, date, old_score, new_score, old_score IS DISTINCT FROM new_score AS changed
+FROM o JOIN n USING (term, date)
+"""
+
+
 REFERENCE_SQL = {
     "daily_search_counts": DAILY_SEARCH_COUNTS,
     "interest_over_time": INTEREST_OVER_TIME,
@@ -769,4 +791,5 @@ REFERENCE_SQL = {
     "term_weekday_profile": TERM_WEEKDAY_PROFILE,
     "daily_history_gaps": DAILY_HISTORY_GAPS,
     "late_arrival_score_drift": LATE_ARRIVAL_SCORE_DRIFT,
+    "history_change_between_runs": HISTORY_CHANGE_BETWEEN_RUNS,
 }

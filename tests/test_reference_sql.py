@@ -61,6 +61,7 @@ JOBS = {
     "term_weekday_profile": jobs.term_weekday_profile_job,
     "daily_history_gaps": jobs.daily_history_gaps_job,
     "late_arrival_score_drift": jobs.late_arrival_score_drift_job,
+    "history_change_between_runs": jobs.history_change_between_runs_job,
 }
 
 
