@@ -58,7 +58,23 @@ def previous_search(
         F.lag(F.lit(1)).over(inside).isNull().alias("_first"),
         F.lead(F.lit(1)).over(inside).isNull().alias("_last"),
     )
-    kept = materialize(marked.where(F.col("_target") | F.col("_first") | F.col("_last")))
+    # Each value is written only on the rows that need it (NULL costs almost
+    # nothing in Parquet): targets keep their own columns and predecessor,
+    # slice ends their payload.
+    is_target = F.col("_target")
+    slim = marked.where(is_target | F.col("_first") | F.col("_last")).select(
+        "session_id",
+        "_slice",
+        "event_ts",
+        "event_id",
+        *[F.when(is_target, F.col(c)).alias(c) for c in keep],
+        "_target",
+        F.when(F.col("_last"), F.col("_self")).alias("_self"),
+        F.when(is_target, F.col("prev")).alias("prev"),
+        "_first",
+        "_last",
+    )
+    kept = materialize(slim)
     between = Window.partitionBy("session_id").orderBy("_slice")
     carried = kept.where(F.col("_last")).select(
         "session_id", "_slice", F.lag("_self").over(between).alias("_carried")
