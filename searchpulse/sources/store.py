@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,13 +110,18 @@ class HistoryStore:
         self.clear_staging(table)
         self.stage_append(table, batch)
         staged = self.read_staging(table)
-        history = self.read(table)
-        kept_rows = delete_matching(history, staged, keys)
-        before = history.count()
-        kept = kept_rows.count()
-        n_staged = staged.count()
-        self.publish(table, insert_all(kept_rows, staged), sort_by)
+        # The counts are observed while the new snapshot is written, so the
+        # load reads history and staging once instead of once per count.
+        seen = {name: Observation(name) for name in ("before", "kept", "staged")}
+
+        def counted(df: DataFrame, name: str) -> DataFrame:
+            return df.observe(seen[name], F.count(F.lit(1)).alias("n"))
+
+        history = counted(self.read(table), "before")
+        kept_rows = counted(delete_matching(history, staged, keys), "kept")
+        self.publish(table, insert_all(kept_rows, counted(staged, "staged")), sort_by)
         self.clear_staging(table)
+        before, kept, n_staged = (seen[k].get["n"] for k in ("before", "kept", "staged"))
         return LoadCounts(staged=n_staged, deleted=before - kept, kept=kept, total=kept + n_staged)
 
 

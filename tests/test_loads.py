@@ -93,6 +93,9 @@ def test_load_counts_add_up(spark):
     c = result.counts
     assert result.status == "success"
     assert c.kept + c.deleted == t.daily_history.count()
+    assert c.staged == batch.count()
+    dates = batch.select("date").distinct()
+    assert c.deleted == t.daily_history.join(dates, "date", "left_semi").count()
     assert c.total == c.kept + c.staged == store.read("daily_history").count()
     assert store.read_staging("daily_history").count() == 0
 
