@@ -98,15 +98,18 @@ def load_batch(
     sort_by: list[str] | None = None,
 ) -> LoadResult:
     """Check, stage and upsert one batch; a misfit batch is a reported failure."""
-    before = store.read(table).count()
     problem = first_problem(batch, lengths)
     if problem is not None:
+        # A rejected or failed load leaves history as it was, so its size is
+        # counted only then.
+        before = store.read(table).count()
         counts = LoadCounts(staged=batch.count(), deleted=0, kept=before, total=before)
         return LoadResult(process, "failed", f"batch rejected: {problem}", counts)
     try:
         counts = store.load(table, to_smallints(batch, FEATURED_COLUMNS), keys, sort_by or keys)
     except Exception as exc:  # reported per load; the other load still runs
-        counts = LoadCounts(staged=0, deleted=0, kept=before, total=store.read(table).count())
+        before = store.read(table).count()
+        counts = LoadCounts(staged=0, deleted=0, kept=before, total=before)
         return LoadResult(process, "failed", f"{type(exc).__name__}: {exc}"[:2000], counts)
     return LoadResult(process, "success", None, counts)
 
