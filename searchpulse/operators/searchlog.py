@@ -211,3 +211,40 @@ def region_hierarchy_rollup(log: DataFrame, regions: DataFrame) -> DataFrame:
             F.coalesce("direct", F.lit(0)).cast("long").alias("direct"),
         )
     )
+
+
+def tracking_coverage(log: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Per tracked term row: its matching searches inside its tracking period
+    (``added_on`` to ``retired_on``, both inclusive, open while active) and
+    those before it was added or after it was retired, with the first and
+    last day it was searched.
+
+    Each search counts once, by its earliest delivery, over the whole log. The
+    log is reduced to searches per normalised text and day before it meets the
+    term list, so the join and the period tests run on a days-by-texts table.
+    Columns: term_id, term, added_on, retired_on, searches_tracked,
+    searches_before, searches_after, first_search, last_search.
+    """
+    one = first_deliveries(log, ["event_ts", "query_text"]).where(F.col("query_text").isNotNull())
+    per_day = one.groupBy(normalize_query("query_text").alias("query_n"), F.to_date("event_ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    terms = tracked.select("term_id", "term", "added_on", "retired_on", normalize_query("term").alias("query_n"))
+    texts = terms.select("query_n").distinct()
+    matched = per_day.join(bounded_broadcast(texts), "query_n")
+    j = terms.join(matched, "query_n", "left")
+    d, added, retired = F.col("date"), F.col("added_on"), F.col("retired_on")
+    before = d < added
+    after = retired.isNotNull() & (d > retired)
+    inside = d.isNotNull() & ~before & ~after
+
+    def total(cond: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+    return j.groupBy("term_id", "term", "added_on", "retired_on").agg(
+        total(inside).alias("searches_tracked"),
+        total(before).alias("searches_before"),
+        total(after).alias("searches_after"),
+        F.min("date").alias("first_search"),
+        F.max("date").alias("last_search"),
+    )

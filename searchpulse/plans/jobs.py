@@ -79,6 +79,12 @@ def term_match_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return searchlog.term_match_counts(t.search_log, t.tracked_terms)
 
 
+def tracking_coverage_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per tracked term, its searches inside and outside its tracking period."""
+    t = _t(spark, base)
+    return searchlog.tracking_coverage(t.search_log, t.tracked_terms)
+
+
 def term_share_of_search_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return searchlog.term_share_of_search(t.search_log, t.tracked_terms)

@@ -738,6 +738,22 @@ FROM o JOIN n USING (term, date)
 """
 
 
+TRACKING_COVERAGE = f"""
+WITH first AS (
+  SELECT event_id, arg_min(struct_pack(t := event_ts, q := query_text), received_ts) AS d
+  FROM search_log GROUP BY 1),
+s AS (SELECT {_norm('d.q')} AS query, {_day('d.t')} AS date FROM first WHERE d.q IS NOT NULL),
+t AS (SELECT term_id, term, added_on, retired_on, {_norm('term')} AS query FROM tracked_terms),
+j AS (SELECT t.*, s.date FROM t LEFT JOIN s USING (query))
+SELECT term_id, term, added_on, retired_on,
+       count(date) FILTER (WHERE date >= added_on AND (retired_on IS NULL OR date <= retired_on)) AS searches_tracked,
+       count(date) FILTER (WHERE date < added_on) AS searches_before,
+       count(date) FILTER (WHERE retired_on IS NOT NULL AND date > retired_on) AS searches_after,
+       min(date) AS first_search, max(date) AS last_search
+FROM j GROUP BY ALL
+"""
+
+
 REFERENCE_SQL = {
     "daily_search_counts": DAILY_SEARCH_COUNTS,
     "interest_over_time": INTEREST_OVER_TIME,
@@ -792,4 +808,5 @@ REFERENCE_SQL = {
     "daily_history_gaps": DAILY_HISTORY_GAPS,
     "late_arrival_score_drift": LATE_ARRIVAL_SCORE_DRIFT,
     "history_change_between_runs": HISTORY_CHANGE_BETWEEN_RUNS,
+    "tracking_coverage": TRACKING_COVERAGE,
 }

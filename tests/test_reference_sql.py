@@ -62,6 +62,7 @@ JOBS = {
     "daily_history_gaps": jobs.daily_history_gaps_job,
     "late_arrival_score_drift": jobs.late_arrival_score_drift_job,
     "history_change_between_runs": jobs.history_change_between_runs_job,
+    "tracking_coverage": jobs.tracking_coverage_job,
 }
 
 
