@@ -113,3 +113,56 @@ def test_watermark_drops_only_late_rows(spark):
     got = spark.read.parquet(counts_root)
     total = got.agg(F.sum("searches")).first()[0]
     assert total is not None and total > 0
+
+
+def land_log_in_arrival_order(spark, base, landing, chunks=8):
+    """Write the log as ``chunks`` files in received_ts order, each newer
+    (by modification time) than the one before, so a stream reading one file
+    per batch sees the log as it arrived and its watermark moves forward."""
+    import glob
+    import os
+
+    log = Tables(spark, base).search_log
+    secs = log.select(F.unix_micros("received_ts").alias("us"))
+    cuts = secs.approxQuantile("us", [i / chunks for i in range(1, chunks)], 0.0)
+    bounds = [None, *cuts, None]
+    for i in range(chunks):
+        lo, hi = bounds[i], bounds[i + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.unix_micros("received_ts") > F.lit(int(lo)))
+        if hi is not None:
+            cond = cond & (F.unix_micros("received_ts") <= F.lit(int(hi)))
+        log.where(cond).coalesce(1).write.parquet(f"{landing}/chunk={i:02d}")
+        for f in glob.glob(f"{landing}/chunk={i:02d}/*.parquet"):
+            os.utime(f, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+
+
+def test_bounded_dedupe_counts_match_exact_counts(spark):
+    base = data_dir("odd")
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
+    land_log_in_arrival_order(spark, base, landing)
+    t = Tables(spark, base)
+    # Repeated deliveries of one search arrive within days of each other in
+    # these tables, so a seven-day horizon must not change any count.
+    hourly = streams.stream_hourly_term_counts_job(
+        spark, base, source_dir=landing, glob="*.parquet", dedupe_horizon="7 days", files_per_batch=1
+    )
+    terms = t.tracked_terms.where("featured").select(
+        F.lower(F.trim(F.regexp_replace("term", r"\s+", " "))).alias("q"), "term"
+    )
+    q = F.lower(F.trim(F.regexp_replace("query_text", r"\s+", " ")))
+    want = (
+        t.search_log.select("event_id", F.date_trunc("hour", "event_ts").alias("hour"), q.alias("q"))
+        .join(terms, "q")
+        .groupBy("hour", "term")
+        .agg(F.count_distinct("event_id").alias("searches"))
+    )
+    assert_same_rows(spark_rows(hourly), spark_rows(want), "hourly, bounded")
+    daily = streams.stream_daily_interest_job(
+        spark, base, source_dir=landing, glob="*.parquet", dedupe_horizon="7 days", files_per_batch=1
+    )
+    want_daily = featured_daily_interest(t.search_log, t.tracked_terms, "2024-03-01", "2025-02-28").select(
+        "date", "term", "searches", "score"
+    )
+    assert_same_rows(spark_rows(daily), spark_rows(want_daily), "daily, bounded")
