@@ -166,3 +166,14 @@ def test_bounded_dedupe_counts_match_exact_counts(spark):
         "date", "term", "searches", "score"
     )
     assert_same_rows(spark_rows(daily), spark_rows(want_daily), "daily, bounded")
+
+
+def test_stream_dedupe_across_batches_holds_each_search_once(spark):
+    base = data_dir("odd")
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
+    land_log_in_arrival_order(spark, base, landing)
+    got = streams.stream_dedupe_search_log_job(
+        spark, base, source_dir=landing, glob="*.parquet", files_per_batch=1
+    )
+    assert got.count() == got.select("event_id").distinct().count()
+    assert_same_rows(spark_rows(got), spark_rows(jobs.dedupe_search_log_job(spark, base)), "dedupe, batches")
