@@ -365,8 +365,9 @@ def term_correlations(daily: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``daily`` is long, ``(date, term, column, score)``, one row per day and
     term; ``columns`` are the term columns of the history tables, in order.
-    The days are pivoted into one row per day, and every pair's correlation
-    is one aggregate over those rows, so no pairs of rows are ever formed.
+    The days are pivoted into one row per day, which is then spread into one
+    row per pair of columns (a fixed list set by the history schema, never by
+    the data), and each pair is aggregated over the days both terms have.
     A pair whose series is constant on either side has no correlation (NULL).
     Columns: term_a, term_b, days, correlation; term_a's column comes first
     in ``columns``.
@@ -374,40 +375,30 @@ def term_correlations(daily: DataFrame, columns: Sequence[str]) -> DataFrame:
     columns = list(columns)
     wide = daily.groupBy("date").pivot("column", columns).agg(F.first("score").cast("double"))
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-
-    def both(x: str, y: str) -> F.Column:
-        return F.when(F.col(y).isNotNull(), F.col(x))
-
-    # Population moments over the days both terms have; the correlation is
-    # divided out only when both deviations are positive, so a constant
-    # series gives NULL instead of a division by zero.
-    stats = []
-    for a, b in pairs:
-        key = f"{a}__{b}"
-        stats += [
-            F.covar_pop(both(a, b), both(b, a)).alias(f"cov_{key}"),
-            F.stddev_pop(both(a, b)).alias(f"sa_{key}"),
-            F.stddev_pop(both(b, a)).alias(f"sb_{key}"),
-            F.count(both(a, b)).alias(f"n_{key}"),
-        ]
-    one = wide.agg(*stats)
-
-    def correlation(key: str) -> F.Column:
-        sa, sb = F.col(f"sa_{key}"), F.col(f"sb_{key}")
-        return F.when((sa > 0) & (sb > 0), F.col(f"cov_{key}") / (sa * sb))
-
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("column_a"),
-                F.lit(b).alias("column_b"),
-                F.col(f"n_{a}__{b}").alias("days"),
-                correlation(f"{a}__{b}").alias("correlation"),
-            )
-            for a, b in pairs
-        ]
+    spread = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(a).alias("column_a"),
+                    F.lit(b).alias("column_b"),
+                    F.col(a).alias("x"),
+                    F.col(b).alias("y"),
+                )
+                for a, b in pairs
+            ]
+        )
+    )
+    both = wide.select(spread.alias("p")).select("p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = both.groupBy("column_a", "column_b").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.covar_pop("x", "y").alias("cov"),
+        F.stddev_pop("x").alias("sx"),
+        F.stddev_pop("y").alias("sy"),
     )
-    long_pairs = one.select(F.explode(rows).alias("p")).select("p.*")
+    # Divided out only when both deviations are positive, so a constant series
+    # gives NULL instead of a division by zero.
+    correlation = F.when((F.col("sx") > 0) & (F.col("sy") > 0), F.col("cov") / (F.col("sx") * F.col("sy")))
+    long_pairs = stats.select("column_a", "column_b", "days", correlation.alias("correlation"))
     names = daily.select("column", "term").distinct()
     a_names = names.select(F.col("column").alias("column_a"), F.col("term").alias("term_a"))
     b_names = names.select(F.col("column").alias("column_b"), F.col("term").alias("term_b"))
