@@ -55,13 +55,20 @@ def daily_search_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def earliest_arrivals(log: DataFrame) -> DataFrame:
+    """Per search: its earliest ``received_ts`` and the ``event_ts`` of that
+    delivery. Both aggregates have fixed-width buffers, so they run as a hash
+    aggregation that folds repeated deliveries before the shuffle."""
+    return log.groupBy("event_id").agg(
+        F.min_by("event_ts", "received_ts").alias("event_ts"), F.min("received_ts").alias("received_ts")
+    )
+
+
 def late_events_by_day(log: DataFrame) -> DataFrame:
     """Per event day: searches, those first received on a later day, those
     received before they were made (device clock ahead), and the largest delay
-    in hours."""
-    one = log.groupBy("event_id").agg(
-        F.min("event_ts").alias("event_ts"), F.min("received_ts").alias("received_ts")
-    )
+    in hours. A search is taken as first delivered (see :func:`earliest_arrivals`)."""
+    one = earliest_arrivals(log)
     date = F.to_date("event_ts")
     delay_s = F.unix_micros("received_ts") - F.unix_micros("event_ts")
     return (
@@ -83,9 +90,7 @@ def late_events_by_day(log: DataFrame) -> DataFrame:
 
 def delivery_delays(log: DataFrame) -> DataFrame:
     """Per search: event day and delay in seconds to its first delivery."""
-    one = log.groupBy("event_id").agg(
-        F.min("event_ts").alias("event_ts"), F.min("received_ts").alias("received_ts")
-    )
+    one = earliest_arrivals(log)
     delay = (F.unix_micros("received_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
     return one.select(F.to_date("event_ts").alias("date"), delay.alias("delay_s"))
 

@@ -300,7 +300,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_ts) A
 """
 
 LATE_EVENTS_BY_DAY = f"""
-WITH e AS (SELECT event_id, min(event_ts) AS event_ts, min(received_ts) AS received_ts FROM search_log GROUP BY 1)
+WITH e AS (SELECT event_id, arg_min(event_ts, received_ts) AS event_ts, min(received_ts) AS received_ts
+           FROM search_log GROUP BY 1)
 SELECT {_day('event_ts')} AS date, count(*) AS searches,
        count(*) FILTER (WHERE {_day('received_ts')} > {_day('event_ts')}) AS late,
        count(*) FILTER (WHERE received_ts < event_ts) AS skewed,
