@@ -51,3 +51,20 @@ def test_no_python_evaluation_in_jobs(spark):
                 jobs.daily_backfill_from_responses_job, jobs.query_category_classifier_job):
         p = plan(job(spark, base))
         assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_session_funnel_reads_the_log_once(spark, monkeypatch):
+    import searchpulse.operators.sessions as sessions
+
+    written = []
+    keep = sessions.materialize
+
+    def capture(df):
+        written.append(df)
+        return keep(df)
+
+    monkeypatch.setattr(sessions, "materialize", capture)
+    out = jobs.session_funnel_to_term_job(spark, data_dir("sf0.001"))
+    assert len(written) == 1
+    assert len(re.findall(r"search_log\.parquet", plan(written[0]))) == 1
+    assert "search_log.parquet" not in plan(out)
