@@ -451,3 +451,53 @@ def weekday_profile(
         "mean_share",
         F.when(F.col("_overall") > 0, F.col("mean_share") / F.col("_overall") * F.lit(100.0)).alias("index"),
     )
+
+
+def region_concentration(
+    log: DataFrame,
+    tracked: DataFrame,
+    start: DateLike,
+    end: DateLike,
+    country: str = "XA",
+    category: int = 396,
+) -> DataFrame:
+    """How concentrated each headline term's searches are across regions.
+
+    Per term over the window: the regions where it was searched, its
+    searches, the region with the most of them (ties to the smaller code), that
+    region's share, and the Herfindahl index (the sum of squared regional
+    shares: 1 when one region has all searches, near 1/n when n share them
+    evenly). A term with no search has no top region, share or index.
+    Columns: term, regions, searches, top_region, top_share, hhi.
+    """
+    rows = search_rows(
+        log, start=start, end=end, country=country, category=category, place="region_code"
+    ).withColumnRenamed("place", "geo_code")
+    terms = featured_terms(tracked)
+    _, counts = term_tallies(tag_terms(rows, terms), ["geo_code"])
+    first = Window.partitionBy("term").orderBy(F.col("searches").desc(), F.col("geo_code").asc())
+    top = (
+        counts.withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") == 1)
+        .select("term", F.col("geo_code").alias("top_region"), F.col("searches").alias("_top"))
+    )
+    per_term = counts.groupBy("term").agg(
+        F.count(F.lit(1)).alias("regions"),
+        F.sum("searches").alias("_total"),
+        F.sum(F.col("searches").cast("double") * F.col("searches")).alias("_squares"),
+    )
+    total = F.col("_total").cast("double")
+    return (
+        terms.select("term")
+        .distinct()
+        .join(per_term, "term", "left")
+        .join(top, "term", "left")
+        .select(
+            "term",
+            F.coalesce("regions", F.lit(0)).cast("long").alias("regions"),
+            F.coalesce("_total", F.lit(0)).cast("long").alias("searches"),
+            "top_region",
+            F.when(total > 0, F.col("_top") / total).alias("top_share"),
+            F.when(total > 0, F.col("_squares") / (total * total)).alias("hhi"),
+        )
+    )

@@ -233,6 +233,14 @@ def term_weekday_profile_job(
     return interest.weekday_profile(t.search_log, t.tracked_terms, start, end, TRACKED_COUNTRY, TRACKED_CATEGORY)
 
 
+def term_region_concentration_job(
+    spark: SparkSession, base: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """How concentrated each headline term's searches are across regions."""
+    t = _t(spark, base)
+    return interest.region_concentration(t.search_log, t.tracked_terms, start, end, TRACKED_COUNTRY, TRACKED_CATEGORY)
+
+
 def monthly_interest_by_region_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return interest.monthly_interest_by_region(t.search_log, t.tracked_terms, t.regions)

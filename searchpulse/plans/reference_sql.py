@@ -755,6 +755,22 @@ FROM j GROUP BY ALL
 """
 
 
+TERM_REGION_CONCENTRATION = f"""
+WITH s AS ({_counted(extra="AND region_code IS NOT NULL")}),
+f AS ({FEATURED}),
+c AS (SELECT f.term, s.region_code AS geo_code, count(DISTINCT s.event_id) AS searches
+      FROM s JOIN f ON s.query = f.query GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY searches DESC, geo_code) AS r FROM c),
+a AS (SELECT term, count(*) AS regions, sum(searches) AS total,
+             sum(searches::DOUBLE * searches) AS squares FROM c GROUP BY term)
+SELECT t.term, coalesce(a.regions, 0) AS regions, coalesce(a.total, 0) AS searches,
+       k.geo_code AS top_region,
+       CASE WHEN a.total > 0 THEN k.searches::DOUBLE / a.total END AS top_share,
+       CASE WHEN a.total > 0 THEN a.squares / (a.total::DOUBLE * a.total) END AS hhi
+FROM (SELECT DISTINCT term FROM f) t LEFT JOIN a USING (term) LEFT JOIN k ON k.term = t.term AND k.r = 1
+"""
+
+
 REFERENCE_SQL = {
     "daily_search_counts": DAILY_SEARCH_COUNTS,
     "interest_over_time": INTEREST_OVER_TIME,
@@ -810,4 +826,5 @@ REFERENCE_SQL = {
     "late_arrival_score_drift": LATE_ARRIVAL_SCORE_DRIFT,
     "history_change_between_runs": HISTORY_CHANGE_BETWEEN_RUNS,
     "tracking_coverage": TRACKING_COVERAGE,
+    "term_region_concentration": TERM_REGION_CONCENTRATION,
 }

@@ -63,6 +63,7 @@ JOBS = {
     "late_arrival_score_drift": jobs.late_arrival_score_drift_job,
     "history_change_between_runs": jobs.history_change_between_runs_job,
     "tracking_coverage": jobs.tracking_coverage_job,
+    "term_region_concentration": jobs.term_region_concentration_job,
 }
 
 
