@@ -43,3 +43,29 @@ def test_history_gaps_list_missing_and_null_dates(spark):
     hist = spark.createDataFrame(rows, "date date, a smallint, b smallint")
     got = sorted(tuple(r) for r in daily_history_gaps(hist, ["a", "b"]).collect())
     assert got == [(d[1], 1, 1), (dt.date(2024, 1, 3), 0, 0), (d[2], 2, 1)]
+
+
+def test_region_concentration_ties_and_unsearched_terms(spark):
+    from searchpulse.operators.interest import region_concentration
+    from searchpulse.sources.tables import SEARCH_LOG, TRACKED_TERMS
+
+    # Made-up searches: Term A twice in XA-B and XA-C (a tie) and once in
+    # XA-D, plus a re-send; Term B never searched.
+    t0 = dt.datetime(2024, 5, 1, 12)
+    rows = [
+        (1, "XA-C", "term a"), (2, "XA-C", "Term A"), (3, "XA-B", "term a"),
+        (4, "XA-B", "TERM A"), (5, "XA-D", "term a"), (5, "XA-D", "term a"), (6, "XA-B", "otra"),
+    ]
+    log = spark.createDataFrame(
+        [(e, t0, t0, q, "XA", r, None, 396, e, "mobile") for e, r, q in rows], SEARCH_LOG
+    )
+    tracked = spark.createDataFrame(
+        [(1, "Term A", 396, True, None, dt.date(2024, 1, 1), None),
+         (2, "Term B", 396, True, None, dt.date(2024, 1, 1), None)],
+        TRACKED_TERMS,
+    )
+    got = {r.term: r for r in region_concentration(log, tracked, "2024-05-01", "2024-05-01").collect()}
+    a, b = got["Term A"], got["Term B"]
+    assert (a.regions, a.searches, a.top_region) == (3, 5, "XA-B")
+    assert abs(a.top_share - 0.4) < 1e-12 and abs(a.hhi - (0.16 + 0.16 + 0.04)) < 1e-12
+    assert (b.regions, b.searches, b.top_region, b.top_share, b.hhi) == (0, 0, None, None, None)
