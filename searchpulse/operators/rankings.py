@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from searchpulse.functions.dates import DateLike, as_date
 from searchpulse.functions.text import normalize_query
-from searchpulse.operators.interest import featured_daily_interest, interest_by_region
+from searchpulse.operators.interest import featured_daily_interest, interest_by_region, interest_by_region_daily
 from searchpulse.operators.searches import (
     bounded_broadcast,
     search_rows,
@@ -187,6 +187,44 @@ def interest_spikes(
     return out.where(full & hit).drop("_n")
 
 
+def region_interest_spikes(
+    log: DataFrame,
+    tracked: DataFrame,
+    regions: DataFrame,
+    start: DateLike,
+    end: DateLike,
+    baseline_days: int = 28,
+    min_searches: int = 5,
+    sigmas: float = 3.0,
+    country: str = "XA",
+    category: int = 396,
+) -> DataFrame:
+    """Days when a headline term's searches in one region jump above that
+    region's recent baseline: local surges that a national series hides.
+
+    The rule is that of :func:`interest_spikes`, applied per region to the
+    dense day-by-region table (regions of the country, days of the window).
+    Columns: date, geo_code, term, searches, baseline_mean, baseline_sd.
+    """
+    daily = interest_by_region_daily(log, tracked, regions, start, end, country, category)
+    day_no = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("term", "geo_code").orderBy(day_no).rangeBetween(-baseline_days, -1)
+    s = F.col("searches").cast("double")
+    out = daily.select(
+        "date",
+        "geo_code",
+        "term",
+        "searches",
+        F.avg(s).over(w).alias("baseline_mean"),
+        F.stddev_pop(s).over(w).alias("baseline_sd"),
+    )
+    full = F.col("date") >= F.date_add(as_date(start), baseline_days)
+    hit = (F.col("searches") >= min_searches) & (
+        F.col("searches") > F.col("baseline_mean") + F.lit(sigmas) * F.col("baseline_sd")
+    )
+    return out.where(full & hit)
+
+
 def comparable_interest_over_time(
     log: DataFrame,
     tracked: DataFrame,

@@ -241,6 +241,17 @@ def term_region_concentration_job(
     return interest.region_concentration(t.search_log, t.tracked_terms, start, end, TRACKED_COUNTRY, TRACKED_CATEGORY)
 
 
+def region_interest_spikes_job(
+    spark: SparkSession, base: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
+) -> DataFrame:
+    """Days when a headline term surges in one region against that region's
+    four weeks before."""
+    t = _t(spark, base)
+    return rankings.region_interest_spikes(
+        t.search_log, t.tracked_terms, t.regions, start, end, country=TRACKED_COUNTRY, category=TRACKED_CATEGORY
+    )
+
+
 def monthly_interest_by_region_job(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     return interest.monthly_interest_by_region(t.search_log, t.tracked_terms, t.regions)

@@ -771,6 +771,22 @@ FROM (SELECT DISTINCT term FROM f) t LEFT JOIN a USING (term) LEFT JOIN k ON k.t
 """
 
 
+REGION_INTEREST_SPIKES = f"""
+WITH d AS ({INTEREST_BY_REGION_DAILY}),
+b AS (
+  SELECT date, geo_code, term, searches,
+         avg(searches::DOUBLE) OVER w AS baseline_mean,
+         stddev_pop(searches::DOUBLE) OVER w AS baseline_sd
+  FROM d
+  WINDOW w AS (PARTITION BY term, geo_code ORDER BY date
+               RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT date, geo_code, term, searches, baseline_mean, baseline_sd FROM b
+WHERE date >= DATE '{PERIOD_START}' + INTERVAL 28 DAY AND searches >= 5
+  AND searches > baseline_mean + 3 * baseline_sd
+"""
+
+
 REFERENCE_SQL = {
     "daily_search_counts": DAILY_SEARCH_COUNTS,
     "interest_over_time": INTEREST_OVER_TIME,
@@ -827,4 +843,5 @@ REFERENCE_SQL = {
     "history_change_between_runs": HISTORY_CHANGE_BETWEEN_RUNS,
     "tracking_coverage": TRACKING_COVERAGE,
     "term_region_concentration": TERM_REGION_CONCENTRATION,
+    "region_interest_spikes": REGION_INTEREST_SPIKES,
 }

@@ -64,6 +64,7 @@ JOBS = {
     "history_change_between_runs": jobs.history_change_between_runs_job,
     "tracking_coverage": jobs.tracking_coverage_job,
     "term_region_concentration": jobs.term_region_concentration_job,
+    "region_interest_spikes": jobs.region_interest_spikes_job,
 }
 
 
