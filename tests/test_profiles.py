@@ -69,3 +69,30 @@ def test_region_concentration_ties_and_unsearched_terms(spark):
     assert (a.regions, a.searches, a.top_region) == (3, 5, "XA-B")
     assert abs(a.top_share - 0.4) < 1e-12 and abs(a.hhi - (0.16 + 0.16 + 0.04)) < 1e-12
     assert (b.regions, b.searches, b.top_region, b.top_share, b.hhi) == (0, 0, None, None, None)
+
+
+def test_interest_by_device_scales_per_device_and_skips_missing_device(spark):
+    from searchpulse.operators.interest import interest_by_device
+    from searchpulse.sources.tables import SEARCH_LOG, TRACKED_TERMS
+
+    # Made-up searches over two days: on mobile Term A is half of day 1 and
+    # all of day 2; on desktop it is a third of day 1 and absent on day 2; one
+    # search has no device and must not count anywhere.
+    d1, d2 = dt.datetime(2024, 5, 1, 12), dt.datetime(2024, 5, 2, 12)
+    rows = [
+        (1, d1, "term a", "mobile"), (2, d1, "otra", "mobile"), (3, d2, "Term A", "mobile"),
+        (4, d1, "term a", "desktop"), (5, d1, "otra", "desktop"), (6, d1, "otra", "desktop"),
+        (7, d2, "otra", "desktop"), (8, d1, "term a", None),
+    ]
+    log = spark.createDataFrame(
+        [(e, ts, ts, q, "XA", "XA-A", None, 396, e, dev) for e, ts, q, dev in rows], SEARCH_LOG
+    )
+    tracked = spark.createDataFrame([(1, "Term A", 396, True, None, dt.date(2024, 1, 1), None)], TRACKED_TERMS)
+    got = {
+        (r.date.day, r.device): (r.searches, r.score)
+        for r in interest_by_device(log, tracked, "2024-05-01", "2024-05-02").collect()
+    }
+    assert got == {
+        (1, "mobile"): (1, 50), (2, "mobile"): (1, 100),
+        (1, "desktop"): (1, 100), (2, "desktop"): (0, 0),
+    }
