@@ -96,3 +96,26 @@ def test_interest_by_device_scales_per_device_and_skips_missing_device(spark):
         (1, "mobile"): (1, 50), (2, "mobile"): (1, 100),
         (1, "desktop"): (1, 100), (2, "desktop"): (0, 0),
     }
+
+
+def test_tracking_coverage_bounds_are_inclusive(spark):
+    from searchpulse.operators.searchlog import tracking_coverage
+    from searchpulse.sources.tables import SEARCH_LOG, TRACKED_TERMS
+
+    # Made-up searches on the day before tracking began, on its first and last
+    # days, and on the day after it ended; the last one is delivered twice.
+    days = {1: dt.datetime(2024, 4, 30, 9), 2: dt.datetime(2024, 5, 1, 9),
+            3: dt.datetime(2024, 5, 10, 23), 4: dt.datetime(2024, 5, 11, 0), 5: dt.datetime(2024, 5, 11, 0)}
+    rows = [(e, ts, ts, "Term  A", "XA", None, None, 396, e, None) for e, ts in days.items() if e != 5]
+    rows.append((4, days[4], days[4] + dt.timedelta(hours=1), "term a", "XA", None, None, 396, 4, None))
+    log = spark.createDataFrame(rows, SEARCH_LOG)
+    tracked = spark.createDataFrame(
+        [(1, "Term A", 396, False, None, dt.date(2024, 5, 1), dt.date(2024, 5, 10)),
+         (2, "Unseen", 396, False, None, dt.date(2024, 5, 1), None)],
+        TRACKED_TERMS,
+    )
+    got = {r.term_id: r for r in tracking_coverage(log, tracked).collect()}
+    a, b = got[1], got[2]
+    assert (a.searches_before, a.searches_tracked, a.searches_after) == (1, 2, 1)
+    assert (a.first_search, a.last_search) == (dt.date(2024, 4, 30), dt.date(2024, 5, 11))
+    assert (b.searches_before, b.searches_tracked, b.searches_after, b.first_search) == (0, 0, 0, None)
