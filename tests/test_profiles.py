@@ -119,3 +119,35 @@ def test_tracking_coverage_bounds_are_inclusive(spark):
     assert (a.searches_before, a.searches_tracked, a.searches_after) == (1, 2, 1)
     assert (a.first_search, a.last_search) == (dt.date(2024, 4, 30), dt.date(2024, 5, 11))
     assert (b.searches_before, b.searches_tracked, b.searches_after, b.first_search) == (0, 0, 0, None)
+
+
+def test_region_share_change_lists_every_region(spark):
+    from searchpulse.operators.interest import region_share_change
+    from searchpulse.sources.tables import REGIONS, SEARCH_LOG, TRACKED_TERMS
+
+    # Made-up searches: XA-A has Term A once in two searches in the base
+    # window and once in four in the recent one; XA-B is searched only in the
+    # base window; XA-C is never searched.
+    base_day, recent_day = dt.datetime(2024, 5, 1, 12), dt.datetime(2024, 5, 20, 12)
+    rows = [
+        (1, base_day, "term a", "XA-A"), (2, base_day, "otra", "XA-A"),
+        (3, recent_day, "term a", "XA-A"), (4, recent_day, "otra", "XA-A"),
+        (5, recent_day, "otra", "XA-A"), (6, recent_day, "otra", "XA-A"),
+        (7, base_day, "term a", "XA-B"),
+    ]
+    log = spark.createDataFrame(
+        [(e, ts, ts, q, "XA", r, None, 396, e, "mobile") for e, ts, q, r in rows], SEARCH_LOG
+    )
+    tracked = spark.createDataFrame([(1, "Term A", 396, True, None, dt.date(2024, 1, 1), None)], TRACKED_TERMS)
+    regions = spark.createDataFrame(
+        [("XA", "Pais", "XA", "country", None)]
+        + [(c, f"Lugar {c}", "XA", "region", "XA") for c in ("XA-A", "XA-B", "XA-C")],
+        REGIONS,
+    )
+    got = {r.geo_code: r for r in region_share_change(log, tracked, regions, "2024-05-28", days=14).collect()}
+    assert set(got) == {"XA-A", "XA-B", "XA-C"}
+    a, b, c = got["XA-A"], got["XA-B"], got["XA-C"]
+    assert (a.base_searches, a.recent_searches, a.base_share, a.recent_share) == (1, 1, 0.5, 0.25)
+    assert abs(a.change + 0.25) < 1e-12
+    assert (b.base_share, b.recent_share, b.change) == (1.0, 0.0, -1.0)
+    assert (c.base_searches, c.recent_searches, c.base_share, c.recent_share, c.change) == (0, 0, 0.0, 0.0, 0.0)
