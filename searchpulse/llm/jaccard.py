@@ -34,6 +34,8 @@ from searchpulse.session import materialize
 FREQUENT = (32, 1024)
 #: Rounds that compare with one member of an index entry, before the remaining pairs.
 STAR_ROUNDS = 2
+#: Ids of up to this many texts (8 bytes each) are broadcast to pick the texts; beyond it, texts are shuffled.
+MOST_BROADCAST = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,10 @@ class Similarity:
         """How many of ``n`` n-grams a partner can lack."""
         return n - -(-n * self.percent // 100)
 
+    def missing_in_larger(self, n: int) -> int:
+        """How many of ``n`` n-grams a partner with as many or more can lack."""
+        return n - -(-2 * n * self.percent // (100 + self.percent))
+
     def smallest(self, n: int | np.ndarray) -> int | np.ndarray:
         """The smallest size of a partner."""
         return -(-n * self.percent // 100)
@@ -108,7 +114,7 @@ def with_partners(sets: DataFrame, classes: DataFrame, like: Similarity) -> Data
     shared = lambda n: F.least(n - missing(n), F.floor(missing(n) / 2) + 8)
     n, least = F.col("n"), F.ceil(F.col("n") * like.percent / 100)
     able = classes.where(100 * n >= like.percent * (n + 1))
-    return able.join(alone, "high", "left").where(missing(n) + shared(n) - F.coalesce("alone", F.lit(0)) >= shared(least)).select("rep", "n")
+    return able.join(alone, "high", "left").where(missing(n) + shared(n) - F.coalesce("alone", F.lit(0)) >= shared(least)).select("rep", "n", "high")
 
 
 def full_sets(docs: DataFrame, like: Similarity) -> DataFrame:
@@ -121,17 +127,17 @@ def full_sets(docs: DataFrame, like: Similarity) -> DataFrame:
     return map_texts(docs, "tokens array<long>", start)
 
 
-def prefix_entries(n: int, alone: int, often: np.ndarray, tokens: np.ndarray, like: Similarity) -> np.ndarray:
+def prefix_entries(n: int, missing: int, alone: int, often: np.ndarray, tokens: np.ndarray, like: Similarity) -> np.ndarray:
     """The index entries of a set, from its n-grams that other sets have too.
 
     ``often`` says in how many sets each is, rare ones first. The prefix ends when
-    no partner can lack enough of it to share no entry. Of each class of n-grams
-    indexed in combinations of k, a partner can have k - 1 without sharing one, so
-    the prefix grows by that. Classes are split by hash, so that combinations stay
-    few in long texts. How finely depends on the smaller set of a pair, so a set
-    near a power of two takes part at two levels.
+    a partner that lacks no more than ``missing`` n-grams must share an entry. Of
+    each class of n-grams indexed in combinations of k, a partner can have k - 1
+    without sharing one, so the prefix grows by that. Classes are split by hash, so
+    that combinations stay few in long texts. How finely depends on the smaller set
+    of a pair, so a set near a power of two takes part at two levels.
     """
-    need = like.missing(n) + 1 - alone
+    need = missing + 1 - alone
     size = np.searchsorted(FREQUENT, often) + 1
     found: list[int] = []
     for level in {int(like.smallest(n)).bit_length(), int(n).bit_length()}:
@@ -150,7 +156,12 @@ def prefix_entries(n: int, alone: int, often: np.ndarray, tokens: np.ndarray, li
 
 
 def index_entries(sets: DataFrame, like: Similarity) -> DataFrame:
-    """``entry``, ``rep``, ``n`` and ``alone`` (n-grams in no other set) for every index entry of the ``sets``."""
+    """``entry``, ``rep``, ``n`` and ``alone`` (n-grams in no other set) for every index entry of the ``sets``.
+
+    A partner that is no smaller can lack fewer n-grams, so a shorter prefix finds
+    it; ``near`` marks the entries of that one. A pair needs only to be compared
+    under an entry that is near for the smaller set, or for both if they are equal in size.
+    """
     tokens = sets.select("rep", F.explode("tokens").alias("token"))
     often = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
     shared = tokens.join(often, "token").groupBy("rep").agg(F.array_sort(F.collect_list(F.struct("often", "token"))).alias("shared"))
@@ -158,13 +169,17 @@ def index_entries(sets: DataFrame, like: Similarity) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            rows = [(r, n, n - len(o), np.array(o), np.array(t)) for r, n, o, t in zip(*(c.to_pylist() for c in batch.columns))]
-            rows = [(r, n, alone, prefix_entries(n, alone, o, t, like)) for r, n, alone, o, t in rows if alone <= like.missing(n)]
-            entries = pa.array([e for *_, e in rows], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], pa.int64()) for i in range(3)] + [entries], ["rep", "n", "alone", "entries"])
+            rows = []
+            for r, n, often, tokens in zip(*(c.to_pylist() for c in batch.columns)):
+                alone, found = n - len(often), (np.array(often), np.array(tokens))
+                far = prefix_entries(n, like.missing(n), alone, *found, like)
+                near = np.isin(far, prefix_entries(n, like.missing_in_larger(n), alone, *found, like))
+                rows.append((r, n, alone, [{"entry": e, "near": x} for e, x in zip(far.tolist(), near.tolist())]))
+            kinds = [pa.int64()] * 3 + [pa.list_(pa.struct([("entry", pa.int64()), ("near", pa.bool_())]))]
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], kind) for i, kind in enumerate(kinds)], ["rep", "n", "alone", "entries"])
 
-    made = known.mapInArrow(run, "rep long, n long, alone long, entries array<long>")
-    return made.select(F.explode("entries").alias("entry"), "rep", "n", "alone")
+    made = known.mapInArrow(run, "rep long, n long, alone long, entries array<struct<entry:long,near:boolean>>")
+    return made.select(F.explode("entries").alias("e"), "rep", "n", "alone").select("e.*", "rep", "n", "alone")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
@@ -197,8 +212,9 @@ def link_sets(entries: DataFrame, sets: DataFrame, like: Similarity) -> DataFram
             counts = members.join(open_entries.select("entry"), "entry").groupBy("entry", "component").count()
             largest = counts.groupBy("entry").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
             left = members.join(largest, "entry").where(F.col("component") != F.col("largest"))
-            right = members.select("entry", F.col("rep").alias("b"), F.col("n").alias("m"), F.col("alone").alias("other"), F.col("component").alias("of_b"))
-            sides = left.join(right, "entry").where((F.col("component") != F.col("of_b")) & like.possible(F.col("n"), F.col("alone"), F.col("m"), F.col("other")))
+            right = members.select("entry", F.col("rep").alias("b"), F.col("n").alias("m"), F.col("alone").alias("other"), F.col("component").alias("of_b"), F.col("near").alias("near_b"))
+            near = F.when(F.col("n") < F.col("m"), F.col("near")).when(F.col("n") > F.col("m"), F.col("near_b")).otherwise(F.col("near") & F.col("near_b"))
+            sides = left.join(right, "entry").where((F.col("component") != F.col("of_b")) & near & like.possible(F.col("n"), F.col("alone"), F.col("m"), F.col("other")))
             sides = sides.select(F.col("rep").alias("a"), "n", "alone", "b", "m", "other")
         possible = sides.where(like.possible(F.col("n"), F.col("alone"), F.col("m"), F.col("other")))
         groups = join_up(materialize(possible.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
@@ -217,7 +233,10 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFram
     sets = materialize(describe_sets(docs, like))
     classes = materialize(sets.where("n > 0").groupBy("high", "half", "n").agg(F.min("doc_id").alias("rep")))
     able = materialize(with_partners(sets, classes, like))
-    texts = docs.select("doc_id", "text").join(able.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # What the ruled-out sets shared no longer counts, which rules out more.
+    able = materialize(with_partners(sets.join(able.select("high"), "high", "left_semi"), able, like))
+    ids = able.select(F.col("rep").alias("doc_id"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     known = materialize(full_sets(texts, like).select(F.col("doc_id").alias("rep"), F.size("tokens").cast("long").alias("n"), "tokens"))
     groups = link_sets(materialize(index_entries(known, like)), known, like)
     joined = classes.join(groups, classes["rep"] == groups["node"], "left").select("high", "half", "n", F.coalesce("component", "rep").alias("component"))
