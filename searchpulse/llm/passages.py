@@ -20,7 +20,7 @@ from searchpulse.llm.texts import WHITE, PIECE_BYTES, WordHasher, bytes_and_boun
 
 PASSAGE_WORDS = 64
 #: Bounds of the training sample: labelled documents, and passages of each (spread evenly).
-MOST_DOCUMENTS, MOST_PASSAGES = 4000, 24
+MOST_DOCUMENTS, MOST_PASSAGES = 3000, 12
 
 #: Signs that have a class of their own; all other bytes share one by kind.
 SIGNS = b"\n.,;:!?'\"()[]{}<>|#$%&*+-=/\\_@~^`"
@@ -117,12 +117,12 @@ def fit(rows: np.ndarray, cuts: np.ndarray, labels: np.ndarray, width: int = 24,
     shapes = {"encode": (WIDTH, width), "encode_bias": (width,), "content": (width, 12), "gate": (width, 12), "attention": (12,), "score": (width,), "bias": ()}
     w = {k: (random.normal(0, (WIDTH if k == "encode" else 12) ** -0.5, s) if "bias" not in k else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
     model, m, v, step = AttentionModel(mean.astype(np.float32), scale, w), {k: 0 * x for k, x in w.items()}, {k: 0 * x for k, x in w.items()}, 0
-    scaled, sizes = (rows - model.mean) * scale, np.diff(cuts)
+    sizes = np.diff(cuts)
     for epoch in range(epochs if len(labels) else 0):
         order = random.permutation(len(labels))
         for at in range(0, len(order), bags):
             own = order[at : at + bags]
-            x = scaled[np.concatenate([np.arange(cuts[i], cuts[i + 1]) for i in own])]
+            x = (rows[np.concatenate([np.arange(cuts[i], cuts[i + 1]) for i in own])] - model.mean) * scale
             of, edge = np.repeat(np.arange(len(own)), sizes[own]), np.concatenate([[0], np.cumsum(sizes[own])])
             h = np.tanh(x @ w["encode"] + w["encode_bias"])
             f = forward(w, h, edge)
@@ -156,9 +156,13 @@ def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
 
         return each
 
-    rows = map_texts(known, "passages binary", start).join(known.select("doc_id", "label"), "doc_id").orderBy("doc_id").collect()
-    bags = [np.frombuffer(r["passages"], np.float16).reshape(-1, WIDTH) for r in rows]
-    return fit(np.concatenate([np.zeros((0, WIDTH), np.float32), *bags]).astype(np.float32), np.cumsum([0, *map(len, bags)]), np.array([r["label"] for r in rows], np.float32))
+    found = map_texts(known, "passages binary", start).join(known.select("doc_id", "label"), "doc_id").orderBy("doc_id").collect()
+    bags = [np.frombuffer(r["passages"], np.float16).reshape(-1, WIDTH) for r in found]
+    cuts = np.cumsum([0, *map(len, bags)])
+    rows = np.zeros((int(cuts[-1]), WIDTH), np.float32)
+    for a, bag in zip(cuts, bags):
+        rows[a : a + len(bag)] = bag
+    return fit(rows, cuts, np.array([r["label"] for r in found], np.float32))
 
 
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
