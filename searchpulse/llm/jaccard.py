@@ -205,7 +205,7 @@ def link_sets(entries: DataFrame, sets: DataFrame, like: Similarity) -> DataFram
         members = entries.join(groups, entries["rep"] == groups["node"]).drop("node")
         open_entries = members.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.min(F.struct("alone", F.xxhash64("rep", F.lit(k)).alias("turn"), "rep", "n", "component")).alias("star")).where("least < most")
         if k < STAR_ROUNDS:
-            sides = members.join(open_entries, "entry").where(F.col("component") != F.col("star.component"))
+            sides = members.where("near").join(open_entries, "entry").where(F.col("component") != F.col("star.component"))
             sides = sides.select(F.col("rep").alias("a"), "n", "alone", F.col("star.rep").alias("b"), F.col("star.n").alias("m"), F.col("star.alone").alias("other"))
         else:
             # In a pair between groups, one side at least is outside the entry's largest group.
