@@ -75,8 +75,8 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], words: np.ndarray
     """Minimise the non-negative risk with Adam; each classifier sees its own draw of the unlabelled texts."""
     random, n_words = np.random.default_rng(7), len(words) * len(OFTEN)
     weights, biases = np.zeros((classifiers, n_words)), np.full(classifiers, np.log(prior / (1 - prior)))
-    for k in range(classifiers):
-        drawn = [unlabelled[i] for i in random.choice(len(unlabelled), max(1, len(unlabelled) * 4 // 5), replace=False)] if unlabelled else []
+    for k in range(classifiers if toxic and unlabelled else 0):
+        drawn = [unlabelled[i] for i in random.choice(len(unlabelled), max(1, len(unlabelled) * 4 // 5), replace=False)]
         held = toxic + drawn
         text, word = np.repeat(np.arange(len(held)), [len(x) for x in held]), np.concatenate([*held, np.zeros(0, np.int64)]).astype(np.int64)
         p, u = np.arange(len(held)) < len(toxic), np.arange(len(held)) >= len(toxic)
