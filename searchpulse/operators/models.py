@@ -111,23 +111,23 @@ def daily_term_series(
     )
 
 
-def fit_trend_weekday(series: DataFrame, value: str, fit_days: int, origin: DateLike) -> DataFrame:
-    """Least-squares line over the last ``fit_days`` days before ``origin``
-    plus a multiplicative day-of-week factor, per term.
+def fit_trend_weekday(series: DataFrame, value: str, half_life: int, origin: DateLike) -> DataFrame:
+    """Least-squares line over all days up to ``origin`` plus a multiplicative
+    day-of-week factor, per term. A day counts half as much as one ``half_life``
+    days later.
 
     Columns: term, intercept, slope, n, dow, dow_factor (x is days since
     ``origin``; the line is evaluated at x, then multiplied by the factor).
     """
     o = as_date(origin)
-    s = series.withColumn("x", F.datediff("date", o).cast("double")).where(
-        (F.col("x") > -fit_days) & (F.col("x") <= 0)
-    )
+    s = series.withColumn("x", F.datediff("date", o).cast("double")).where("x <= 0")
+    s = s.withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life))
     sums = s.groupBy("term").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum(value).alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col(value)).alias("sxy"),
+        F.sum("w").alias("n"),
+        F.sum(F.col("w") * F.col("x")).alias("sx"),
+        F.sum(F.col("w") * F.col(value)).alias("sy"),
+        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("w") * F.col("x") * F.col(value)).alias("sxy"),
     )
     den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(0.0)
@@ -136,7 +136,7 @@ def fit_trend_weekday(series: DataFrame, value: str, fit_days: int, origin: Date
     )
     fitted = s.join(line, "term").withColumn("fit", F.col("intercept") + F.col("slope") * F.col("x"))
     dow = fitted.groupBy("term", F.dayofweek("date").alias("dow")).agg(
-        F.sum(value).alias("y"), F.sum("fit").alias("f")
+        F.sum(F.col("w") * F.col(value)).alias("y"), F.sum(F.col("w") * F.col("fit")).alias("f")
     )
     factor = F.when(F.col("f") > 0, F.col("y") / F.col("f")).otherwise(1.0)
     return line.join(dow.select("term", "dow", factor.alias("dow_factor")), "term")
@@ -148,13 +148,13 @@ def interest_forecast(
     start: DateLike,
     end: DateLike,
     horizon: int = 14,
-    fit_days: int = 56,
+    half_life: int = 28,
 ) -> DataFrame:
     """Forecast each headline term's daily searches and score for ``horizon``
     days after ``end``.
 
-    Searches and share are each modelled as a linear trend over the last
-    ``fit_days`` days times a day-of-week factor (negative values are cut to
+    Searches and share are each modelled as a linear trend over all
+    days, recent ones weighted more, times a day-of-week factor (negative values are cut to
     0); the score scales the forecast share to the term's peak share over the
     history window. Columns: date, term, searches, score.
     """
@@ -166,7 +166,7 @@ def interest_forecast(
     )
 
     def predict(value: str, name: str) -> DataFrame:
-        m = fit_trend_weekday(series, value, fit_days, end)
+        m = fit_trend_weekday(series, value, half_life, end)
         y = (F.col("intercept") + F.col("slope") * F.col("x")) * F.col("dow_factor")
         return future.join(m, ["term", "dow"], "left").select(
             "date", "term", F.greatest(F.coalesce(y, F.lit(0.0)), F.lit(0.0)).alias(name)

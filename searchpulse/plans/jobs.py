@@ -597,7 +597,7 @@ def jdbc_staging_load_job(
     base: str,
     run_id: int | None = None,
     url: str | None = None,
-    table: str = "consultas_region_staging",
+    table: str = "region_history_staging",
 ) -> DataFrame:
     """Append one run's regional batch to a staging table of a SQL database
     (by default an in-process Derby database private to this session)."""

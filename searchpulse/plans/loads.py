@@ -110,7 +110,7 @@ def load_batch(
     except Exception as exc:  # reported per load; the other load still runs
         before = store.read(table).count()
         counts = LoadCounts(staged=0, deleted=0, kept=before, total=before)
-        return LoadResult(process, "failed", f"{type(exc).__name__}: {exc}"[:2000], counts)
+        return LoadResult(process, "failed", f"{type(exc).__name__}: {exc}", counts)
     return LoadResult(process, "success", None, counts)
 
 

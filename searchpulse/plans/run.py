@@ -85,11 +85,13 @@ def load_report_job(spark: SparkSession, base: str, run_id: int | None = None) -
     return record(store, report_rows(spark, [daily, region]), f"run-{run_id}")
 
 
-def scheduled_run_job(spark: SparkSession, base: str, as_of: DateLike = jobs.PERIOD_END) -> DataFrame:
+def scheduled_run_job(spark: SparkSession, base: str, as_of: DateLike = jobs.PERIOD_END, work: str | None = None) -> DataFrame:
     """The daily entry point: extract regions, extract dates, load regions,
-    load dates, for one ``as_of``; returns one report row per load."""
+    load dates, for one ``as_of``; returns one report row per load.
+
+    Runs that name the same ``work`` folder build on each other's histories."""
     t = Tables(spark, base)
-    folder = new_run_folder(spark, "scheduled_run")
+    folder = work or new_run_folder(spark, "scheduled_run")
     store = HistoryStore(spark, folder)
 
     def smallints(df: DataFrame, cols: list[str]) -> DataFrame:

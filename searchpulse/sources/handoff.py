@@ -4,7 +4,7 @@ The batch is written as a folder of CSV part files with a header line,
 replacing whatever was at that place, and read back with an explicit schema.
 Text is always quoted when it needs to be, so names with commas, quotes or
 accents survive; the literal text ``NA`` stays text, an empty string stays
-empty, and NULL is written as ``\\N``. No row-number column is written; a leading
+empty, spaces at either end stay, and NULL is written as a control character. No row-number column is written; a leading
 unnamed column found on read (as written by some tools) is dropped.
 """
 
@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# NULL is written as \N so that it stays apart from the empty string, which
-# is written as a quoted "" and read back as ''.
+# NULL is written as the control character U+0001, which typed text doesn't
+# hold, so that it stays apart from the empty string and from any marker in words.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "\\N",
+    "nullValue": "\u0001",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
     "multiLine": "true",

@@ -11,14 +11,20 @@ once the new snapshot is published.
 History tables here are narrow and keyed by day or by region and month, so
 their size grows with calendar time, not with search volume; rewriting a full
 snapshot per load stays cheap at any log size.
+
+The root also holds a list of published snapshots. A store opened later on the
+same root, in any session, goes on from the newest of them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,7 +53,7 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"history_{uuid.uuid4().hex[:10]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_db'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_db/{uuid.uuid4().hex[:12]}'")
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -61,16 +67,37 @@ class HistoryStore:
     def _snapshot_path(self, table: str) -> str:
         return f"{self.root}/{table}/snapshot-{uuid.uuid4().hex[:12]}"
 
+    def _published(self, table: str) -> str:
+        return f"{self.root}/{table}/_published"
+
+    def latest_snapshot(self, table: str) -> str | None:
+        """The folder published last under this root, if any."""
+        try:
+            entries = self.spark.read.schema("at long, path string").json(self._published(table))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        newest = entries.orderBy(F.desc("at")).first()
+        return newest["path"] if newest else None
+
+    def _note_published(self, table: str, path: str) -> None:
+        entry = self.spark.range(1).select(F.lit(time.time_ns()).alias("at"), F.lit(path).alias("path"))
+        entry.coalesce(1).write.mode("append").json(self._published(table))
+
     def ensure(self, table: str, schema: T.StructType, initial: DataFrame | None = None) -> None:
         """Create the history table and its staging twin if missing.
 
-        A new history table starts from ``initial`` (rows kept as they are);
-        an existing one is left untouched.
+        A history table that was published under this root before is opened as it
+        was left. A new one starts from ``initial`` (rows kept as they are).
         """
         if not self.exists(table):
-            path = self._snapshot_path(table)
-            rows = initial if initial is not None else self.spark.createDataFrame([], schema)
-            rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(path)
+            path = self.latest_snapshot(table)
+            if path is None:
+                path = self._snapshot_path(table)
+                rows = initial if initial is not None else self.spark.createDataFrame([], schema)
+                rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(path)
+                self._note_published(table, path)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet LOCATION '{path}'"
             )
@@ -101,6 +128,7 @@ class HistoryStore:
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         out.write.parquet(path)
+        self._note_published(table, path)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
@@ -120,7 +148,10 @@ class HistoryStore:
         history = counted(self.read(table), "before")
         kept_rows = counted(delete_matching(history, staged, keys), "kept")
         self.publish(table, insert_all(kept_rows, counted(staged, "staged")), sort_by)
-        self.clear_staging(table)
+        try:
+            self.clear_staging(table)
+        except Exception as e:  # history has changed by now; the next load empties staging first
+            warnings.warn(f"staging of {table} was not emptied: {e}")
         before, kept, n_staged = (seen[k].get["n"] for k in ("before", "kept", "staged"))
         return LoadCounts(staged=n_staged, deleted=before - kept, kept=kept, total=kept + n_staged)
 

@@ -66,10 +66,10 @@ def test_trend_fit_matches_least_squares(spark):
     log = log_rows(spark, rows)
     end = dt.date(2024, 1, 1) + dt.timedelta(days=55)
     series = daily_term_series(log, tracked_rows(spark, ["a"]), "2024-01-01", end.isoformat())
-    model = fit_trend_weekday(series, "searches", 56, end.isoformat()).first()
+    model = fit_trend_weekday(series, "searches", 28, end.isoformat()).first()
     ys = np.array([day % 7 + day // 2 + 1 for day in range(56)], dtype=float)
     xs = np.arange(56, dtype=float) - 55
-    slope, intercept = np.polyfit(xs, ys, 1)
+    slope, intercept = np.polyfit(xs, ys, 1, w=np.sqrt(2 ** (xs / 28)))
     assert model.slope == pytest.approx(slope)
     assert model.intercept == pytest.approx(intercept)
 
