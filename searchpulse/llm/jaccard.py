@@ -30,8 +30,8 @@ from searchpulse.llm.components import connected_components
 from searchpulse.llm.texts import WHITE, WordHasher, bytes_and_bounds, documents, map_texts, mixed
 from searchpulse.session import materialize
 
-#: An n-gram in more sets than this is indexed in pairs; in more than the second number, in threes.
-FREQUENT = (32, 1024)
+#: An n-gram in more than 2**5 sets is indexed in pairs; in more than 2**10, in threes.
+FREQUENT = (5, 10)
 #: Rounds that compare with one member of an index entry, before the remaining pairs.
 STAR_ROUNDS = 2
 #: Ids of up to this many texts (8 bytes each) are broadcast to pick the texts; beyond it, texts are shuffled.
@@ -127,10 +127,11 @@ def full_sets(docs: DataFrame, like: Similarity) -> DataFrame:
     return map_texts(docs, "tokens array<long>", start)
 
 
-def prefix_entries(n: int, missing: int, alone: int, often: np.ndarray, tokens: np.ndarray, like: Similarity) -> np.ndarray:
+def prefix_entries(n: int, missing: int, alone: int, tokens: np.ndarray, like: Similarity) -> np.ndarray:
     """The index entries of a set, from its n-grams that other sets have too.
 
-    ``often`` says in how many sets each is, rare ones first. The prefix ends when
+    ``tokens`` start with the power of two that covers their number of sets (see
+    :func:`index_entries`) and are in order, rare ones first. The prefix ends when
     a partner that lacks no more than ``missing`` n-grams must share an entry. Of
     each class of n-grams indexed in combinations of k, a partner can have k - 1
     without sharing one, so the prefix grows by that. Classes are split by hash, so
@@ -138,7 +139,7 @@ def prefix_entries(n: int, missing: int, alone: int, often: np.ndarray, tokens:
     of a pair, so a set near a power of two takes part at two levels.
     """
     need = missing + 1 - alone
-    size = np.searchsorted(FREQUENT, often) + 1
+    size = np.searchsorted(FREQUENT, tokens >> 57) + 1
     found: list[int] = []
     for level in {int(like.smallest(n)).bit_length(), int(n).bit_length()}:
         parts = max(1, int(like.missing(1 << (level - 1))) // 3)
@@ -164,16 +165,19 @@ def index_entries(sets: DataFrame, like: Similarity) -> DataFrame:
     """
     tokens = sets.select("rep", F.explode("tokens").alias("token"))
     often = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("often")).where("often > 1")
-    shared = tokens.join(often, "token").groupBy("rep").agg(F.array_sort(F.collect_list(F.struct("often", "token"))).alias("shared"))
-    known = shared.join(sets.select("rep", "n"), "rep").select("rep", "n", F.col("shared.often").alias("often"), F.col("shared.token").alias("token"))
+    # One number holds both what orders an n-gram and most of its hash, which halves the bytes to gather.
+    power = F.length(F.bin(F.col("often") - 1)).cast("long")
+    ranked = often.select("token", F.shiftleft(power, 57).bitwiseOR(F.shiftrightunsigned("token", 7)).alias("ranked"))
+    shared = tokens.join(ranked, "token").groupBy("rep").agg(F.sort_array(F.collect_list("ranked")).alias("shared"))
+    known = shared.join(sets.select("rep", "n"), "rep").select("rep", "n", "shared")
 
     def run(batches):
         for batch in batches:
             rows = []
-            for r, n, often, tokens in zip(*(c.to_pylist() for c in batch.columns)):
-                alone, found = n - len(often), (np.array(often), np.array(tokens))
-                far = prefix_entries(n, like.missing(n), alone, *found, like)
-                near = np.isin(far, prefix_entries(n, like.missing_in_larger(n), alone, *found, like))
+            for r, n, shared in zip(*(c.to_pylist() for c in batch.columns)):
+                alone, tokens = n - len(shared), np.array(shared)
+                far = prefix_entries(n, like.missing(n), alone, tokens, like)
+                near = np.isin(far, prefix_entries(n, like.missing_in_larger(n), alone, tokens, like))
                 rows.append((r, n, alone, [{"entry": e, "near": x} for e, x in zip(far.tolist(), near.tolist())]))
             kinds = [pa.int64()] * 3 + [pa.list_(pa.struct([("entry", pa.int64()), ("near", pa.bool_())]))]
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], kind) for i, kind in enumerate(kinds)], ["rep", "n", "alone", "entries"])
@@ -184,7 +188,14 @@ def index_entries(sets: DataFrame, like: Similarity) -> DataFrame:
 
 def verified(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
-    left, right = (sets.select(F.col("rep").alias(x), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
+
+    def side(x: str) -> DataFrame:
+        """The sets on one side of the pairs; only these are shuffled, if they are few enough to say which."""
+        ids = pairs.select(F.col(x).alias("rep")).distinct()
+        picked = sets.join(F.broadcast(ids), "rep", "left_semi") if ids.count() <= MOST_BROADCAST else sets
+        return picked.select(F.col("rep").alias(x), F.col("tokens").alias(f"tokens_{x}"))
+
+    left, right = side("a"), side("b")
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return pairs.join(left, "a").join(right, "b").where(shared * (100 + like.percent) >= like.percent * (F.size("tokens_a") + F.size("tokens_b"))).select("a", "b")
 
@@ -217,7 +228,9 @@ def link_sets(entries: DataFrame, sets: DataFrame, like: Similarity) -> DataFram
             sides = left.join(right, "entry").where((F.col("component") != F.col("of_b")) & near & like.possible(F.col("n"), F.col("alone"), F.col("m"), F.col("other")))
             sides = sides.select(F.col("rep").alias("a"), "n", "alone", "b", "m", "other")
         possible = sides.where(like.possible(F.col("n"), F.col("alone"), F.col("m"), F.col("other")))
-        groups = join_up(materialize(possible.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
+        if k == STAR_ROUNDS:  # a star stays on its side, so that few sets are on that side
+            possible = possible.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        groups = join_up(materialize(possible.select("a", "b").distinct()))
     return groups
 
 
