@@ -220,9 +220,9 @@ def link_sets(entries: DataFrame, sets: DataFrame, like: Similarity) -> DataFram
             sides = sides.select(F.col("rep").alias("a"), "n", "alone", F.col("star.rep").alias("b"), F.col("star.n").alias("m"), F.col("star.alone").alias("other"))
         else:
             # In a pair between groups, one side at least is outside the entry's largest group.
-            counts = members.join(open_entries.select("entry"), "entry").groupBy("entry", "component").count()
-            largest = counts.groupBy("entry").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-            left = members.join(largest, "entry").where(F.col("component") != F.col("largest"))
+            counts = members.groupBy("entry", "component").count().groupBy("entry")
+            largest = counts.agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("of")).where("of > 1")
+            left = members.join(largest.drop("of"), "entry").where(F.col("component") != F.col("largest"))
             right = members.select("entry", F.col("rep").alias("b"), F.col("n").alias("m"), F.col("alone").alias("other"), F.col("component").alias("of_b"), F.col("near").alias("near_b"))
             near = F.when(F.col("n") < F.col("m"), F.col("near")).when(F.col("n") > F.col("m"), F.col("near_b")).otherwise(F.col("near") & F.col("near_b"))
             sides = left.join(right, "entry").where((F.col("component") != F.col("of_b")) & near & like.possible(F.col("n"), F.col("alone"), F.col("m"), F.col("other")))
