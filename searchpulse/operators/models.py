@@ -15,9 +15,10 @@ from searchpulse.functions.dates import DateLike, as_date
 from searchpulse.functions.scoring import scaled_score, share_of
 from searchpulse.functions.text import normalize_query
 from searchpulse.operators.interest import day_grid, score_rows
-from searchpulse.operators.searches import bounded_broadcast, search_rows, tag_terms, term_tallies
+from searchpulse.operators.searches import search_rows, tag_terms, term_tallies
 from searchpulse.operators.searchlog import first_deliveries
 from searchpulse.operators.terms import featured_terms, tracked_texts
+from searchpulse.session import materialize
 
 
 def sample_searches(rows: DataFrame, fraction: float, seed: int = 42) -> DataFrame:
@@ -180,6 +181,16 @@ def _tokens(c: str) -> F.Column:
     return F.split(F.col(c), " ")
 
 
+def _with_commonest(texts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each text with the category of the largest share ``p`` (ties to the smaller
+    one). No category unseen with a text can beat it, so texts need scores for it
+    and for the categories seen with them only."""
+    top = categories.orderBy(F.desc("p"), "category").first()
+    if top is None:  # nothing to learn from
+        return texts.where(F.lit(False)).select("query", F.lit(0).alias("category"), F.lit(1.0).alias("p"))
+    return texts.select("query", F.lit(top["category"]).alias("category"), F.lit(top["p"]).alias("p"))
+
+
 def train_category_model(
     labelled: DataFrame, prior_weight: float = 10.0
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -190,65 +201,55 @@ def train_category_model(
     ``w = prior_weight`` pseudo-searches, so a text or token seen a few times
     barely moves away from the prior.
 
-    Returns ``(by_text, token_logp, categories)``: the most likely category of
-    each exact normalised text (ties to the smaller category); the log of the
-    smoothed P(category | token) for every token and category; and per
-    category its share ``p``.
+    Returns ``(by_text, token_gain, categories)``: the most likely category of
+    each exact normalised text (ties to the smaller category); for each token and
+    each category seen with it, how much log P(category | token) gains over a
+    category of the same share that was not seen; and per category its share ``p``.
     """
-    counts = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("docs"))
-    total = counts.agg(F.sum("docs").alias("all_docs")).withColumn("_k", F.lit(0))
-    categories = counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k").select(
-        "category", (F.col("docs") / F.col("all_docs")).alias("p")
-    )
-    cats = bounded_broadcast(categories.withColumn("_k", F.lit(0)))
+    counts = materialize(labelled.groupBy("category").agg(F.count(F.lit(1)).alias("docs")))
+    total = counts.agg(F.sum("docs")).first()[0]
+    categories = counts.select("category", (F.col("docs") / F.lit(total)).alias("p"))
     w = F.lit(prior_weight)
 
     text_counts = labelled.groupBy("query", "category").agg(F.count(F.lit(1)).alias("n"))
-    texts = text_counts.select("query").distinct().withColumn("_k", F.lit(0)).join(cats, "_k").drop("_k")
-    smoothed = texts.join(text_counts, ["query", "category"], "left").withColumn(
-        "score", F.coalesce(F.col("n"), F.lit(0)) + w * F.col("p")
-    )
-    by_text = smoothed.groupBy("query").agg(
+    seen = text_counts.join(categories, "category").select("query", "category", (F.col("n") + w * F.col("p")).alias("score"))
+    unseen = _with_commonest(text_counts.select("query").distinct(), categories)
+    by_text = seen.unionByName(unseen.select("query", "category", (w * F.col("p")).alias("score"))).groupBy("query").agg(
         F.max_by("category", F.struct("score", F.negative("category"))).alias("category")
     )
 
     toks = labelled.select("category", F.explode(_tokens("query")).alias("token"))
     tc = toks.groupBy("token", "category").agg(F.count(F.lit(1)).alias("n"))
-    per_token = tc.groupBy("token").agg(F.sum("n").alias("n_t"))
-    grid = per_token.withColumn("_k", F.lit(0)).join(cats, "_k").drop("_k")
-    token_logp = grid.join(tc, ["token", "category"], "left").select(
-        "token",
-        "category",
-        F.log((F.coalesce(F.col("n"), F.lit(0)) + w * F.col("p")) / (F.col("n_t") + w)).alias("logp"),
+    token_gain = tc.join(categories, "category").select(
+        "token", "category", F.log1p(F.col("n") / (w * F.col("p"))).alias("gain")
     )
-    return by_text, token_logp, categories
+    return by_text, token_gain, categories
 
 
 def predict_category(
-    searches: DataFrame, by_text: DataFrame, token_logp: DataFrame, categories: DataFrame
+    searches: DataFrame, by_text: DataFrame, token_gain: DataFrame, categories: DataFrame
 ) -> DataFrame:
     """Assign a category to each search (``event_id``, ``query``).
 
     A text seen in training takes its most likely category. Other texts take
     the category with the highest mean log P(category | token) over their
-    tokens; a token never seen in training counts as the prior. Columns:
-    event_id, query, category, method.
+    tokens; a token never seen in training counts as the prior. Each distinct text
+    is scored once. Columns: event_id, query, category, method.
     """
     known = searches.join(by_text, "query", "inner").select(
         "event_id", "query", "category", F.lit("text").alias("method")
     )
     rest = searches.join(by_text.select("query"), "query", "left_anti")
-    toks = rest.select("event_id", "query", F.posexplode(_tokens("query")).alias("pos", "token"))
-    cats = bounded_broadcast(categories.withColumn("_k", F.lit(0)))
-    per_cat = toks.withColumn("_k", F.lit(0)).join(cats, "_k").drop("_k")
-    scored = per_cat.join(token_logp, ["token", "category"], "left").withColumn(
-        "logp", F.coalesce(F.col("logp"), F.log("p"))
-    )
-    mean = scored.groupBy("event_id", "query", "category").agg(F.avg("logp").alias("ll"))
-    best = mean.groupBy("event_id", "query").agg(
-        F.max_by("category", F.struct("ll", F.negative("category"))).alias("category")
+    texts = rest.select("query").distinct()
+    toks = texts.select("query", F.size(_tokens("query")).alias("tokens"), F.explode(_tokens("query")).alias("token"))
+    gains = toks.join(token_gain, "token").groupBy("query", "category").agg((F.sum("gain") / F.first("tokens")).alias("gain"))
+    seen = gains.join(categories, "category").select("query", "category", (F.log("p") + F.col("gain")).alias("score"))
+    unseen = _with_commonest(texts, categories).select("query", "category", F.log("p").alias("score"))
+    best = seen.unionByName(unseen).groupBy("query").agg(
+        F.max_by("category", F.struct("score", F.negative("category"))).alias("category")
     )
-    return known.unionByName(best.withColumn("method", F.lit("tokens")))
+    scored = rest.join(best, "query").select("event_id", "query", "category", F.lit("tokens").alias("method"))
+    return known.unionByName(scored)
 
 
 def labelled_and_missing(log: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,8 +13,9 @@ input; pass other values to score a different window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from searchpulse.functions.dates import DateLike
 from searchpulse.operators import catchup, interest, rankings, responses, searchlog, sessions
@@ -27,6 +28,7 @@ from searchpulse.plans.loads import (
     REGION_COLUMNS,
     REGION_KEYS,
     REGION_LENGTHS,
+    LoadResult,
     daily_batch,
     load_daily,
     load_region,
@@ -339,8 +341,8 @@ def history_duplicate_keys_job(spark: SparkSession, base: str) -> DataFrame:
 
 def clustered_history_write_job(spark: SparkSession, base: str) -> DataFrame:
     """Rewrite daily history partitioned by month of date (NULL dates in a
-    partition of their own), rows of a date together and sorted within files,
-    published at once by pointing a new catalog table at the finished folder."""
+    partition of their own), rows of a date together and sorted within files.
+    The table takes its public name only when all its partitions are known."""
     t = _t(spark, base)
     folder = new_run_folder(spark, "daily_history_by_month")
     rows = t.daily_history.withColumn("month", F.date_format("date", "yyyy-MM"))
@@ -348,10 +350,11 @@ def clustered_history_write_job(spark: SparkSession, base: str) -> DataFrame:
     store = HistoryStore(spark, folder)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in DAILY_HISTORY.fields)
     spark.sql(
-        f"CREATE TABLE {store.name('daily_history')} ({cols}, month STRING) USING parquet "
+        f"CREATE TABLE {store.name('daily_history_unpublished')} ({cols}, month STRING) USING parquet "
         f"PARTITIONED BY (month) LOCATION '{folder}/data'"
     )
-    spark.sql(f"MSCK REPAIR TABLE {store.name('daily_history')}")
+    spark.sql(f"MSCK REPAIR TABLE {store.name('daily_history_unpublished')}")
+    spark.sql(f"ALTER TABLE {store.name('daily_history_unpublished')} RENAME TO {store.name('daily_history')}")
     return store.read("daily_history").select(*DAILY_COLUMNS)
 
 
@@ -381,17 +384,15 @@ def latest_overlapping_runs(daily: DataFrame) -> tuple[int, int]:
     """Ids (old, new) of the latest pair of runs whose landed dates overlap,
     ordered by run date, then run id; the two latest runs when none overlap."""
     runs = daily.groupBy("run_id", "run_date").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    a, b = runs.alias("a"), runs.alias("b")
-    later = (F.col("b.run_date") > F.col("a.run_date")) | (
-        (F.col("b.run_date") == F.col("a.run_date")) & (F.col("b.run_id") > F.col("a.run_id"))
+    # Two runs overlap if they cover a common day, so each run needs to be set
+    # against the run before it on each of its days only.
+    days = runs.where("run_date IS NOT NULL AND run_id IS NOT NULL").select(
+        F.struct("run_date", "run_id").alias("new"), F.explode(F.sequence("lo", "hi")).alias("day")
     )
-    overlap = (F.col("a.hi") >= F.col("b.lo")) & (F.col("b.hi") >= F.col("a.lo"))
-    pairs = a.join(b, later & overlap).orderBy(
-        F.desc("b.run_date"), F.desc("b.run_id"), F.desc("a.run_date"), F.desc("a.run_id")
-    )
-    best = pairs.select(F.col("a.run_id").alias("old"), F.col("b.run_id").alias("new")).first()
+    pairs = days.withColumn("old", F.lag("new").over(Window.partitionBy("day").orderBy("new"))).where("old IS NOT NULL")
+    best = pairs.agg(F.max(F.struct("new", "old")).alias("pair")).first()["pair"]
     if best is not None:
-        return best["old"], best["new"]
+        return best["old"]["run_id"], best["new"]["run_id"]
     top = runs.orderBy(F.desc("run_date"), F.desc("run_id")).limit(2).collect()
     return top[-1]["run_id"], top[0]["run_id"]
 
@@ -486,22 +487,29 @@ def _region_run_batch(t: Tables, run_id: int) -> DataFrame:
     return responses.region_batches(rows, t.tracked_terms)
 
 
+def _raise_cause(result: LoadResult) -> None:
+    if result.cause is not None:
+        raise result.cause
+
+
 def daily_load_from_responses_job(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
     """Load one run's landed daily series into daily history (latest run by
-    default); a batch that does not fit is rejected and history kept."""
+    default); a batch that does not fit is rejected and history kept. Any other
+    failure is raised."""
     t = _t(spark, base)
     run_id = latest_run_id(t.daily_responses) if run_id is None else run_id
     store = _store(spark, "daily_load")
-    load_daily(store, t.daily_history, _daily_run_batch(t, run_id))
+    _raise_cause(load_daily(store, t.daily_history, _daily_run_batch(t, run_id)))
     return store.read("daily_history")
 
 
 def region_load_from_responses_job(spark: SparkSession, base: str, run_id: int | None = None) -> DataFrame:
-    """Load one run's landed regional slices into regional history."""
+    """Load one run's landed regional slices into regional history, as
+    :func:`daily_load_from_responses_job` does for daily series."""
     t = _t(spark, base)
     run_id = latest_run_id(t.region_responses) if run_id is None else run_id
     store = _store(spark, "region_load")
-    load_region(store, t.region_history, _region_run_batch(t, run_id))
+    _raise_cause(load_region(store, t.region_history, _region_run_batch(t, run_id)))
     return store.read("region_history")
 
 
@@ -601,23 +609,43 @@ def jdbc_staging_load_job(
 ) -> DataFrame:
     """Append one run's regional batch to a staging table of a SQL database
     (by default an in-process Derby database private to this session)."""
-    from searchpulse.sources.jdbc import DERBY_DRIVER, jdbc_append, jdbc_read
-
     t = _t(spark, base)
     run_id = latest_run_id(t.region_responses) if run_id is None else run_id
+    return _staged_in_database(spark, _region_run_batch(t, run_id), REGION_HISTORY, REGION_LENGTHS, url, table)
+
+
+def jdbc_daily_staging_load_job(
+    spark: SparkSession,
+    base: str,
+    run_id: int | None = None,
+    url: str | None = None,
+    table: str = "daily_history_staging",
+) -> DataFrame:
+    """Append one run's daily batch to a staging table of a SQL database, as
+    :func:`jdbc_staging_load_job` does for regions."""
+    t = _t(spark, base)
+    run_id = latest_run_id(t.daily_responses) if run_id is None else run_id
+    return _staged_in_database(spark, _daily_run_batch(t, run_id), DAILY_HISTORY, {}, url, table)
+
+
+def _staged_in_database(
+    spark: SparkSession, batch: DataFrame, schema: StructType, lengths: dict[str, int], url: str | None, table: str
+) -> DataFrame:
+    """Append a batch to ``table`` and read the table back; a batch that does not
+    fit is not sent."""
+    from searchpulse.sources.jdbc import DERBY_DRIVER, jdbc_append, jdbc_read
+
+    cols = schema.fieldNames()
     folder = new_run_folder(spark, "jdbc_staging")
     if url is None:
         url = f"jdbc:derby:memory:{folder.rsplit('/', 1)[-1].replace('-', '_')};create=true"
     props = {"driver": DERBY_DRIVER} if url.startswith("jdbc:derby:") else {}
-    batch = _region_run_batch(t, run_id)
     if batch.where(F.col("problem").isNotNull()).limit(1).count():
-        return spark.createDataFrame([], REGION_HISTORY)
-    batch = batch.select(*[F.col(c).cast("smallint") if c in FEATURED_COLUMNS else F.col(c) for c in REGION_COLUMNS])
-    jdbc_append(batch, url, table, REGION_LENGTHS, props, folder + "/import")
-    back = jdbc_read(spark, url, table, props, REGION_COLUMNS)
-    return _written(
-        back.select(*[F.col(c).cast(REGION_HISTORY[c].dataType) for c in REGION_COLUMNS]), folder + "/read_back"
-    )
+        return spark.createDataFrame([], schema)
+    batch = batch.select(*[F.col(c).cast(schema[c].dataType) for c in cols])
+    jdbc_append(batch, url, table, lengths, props, folder + "/import")
+    back = jdbc_read(spark, url, table, props, cols)
+    return _written(back.select(*[F.col(c).cast(schema[c].dataType) for c in cols]), folder + "/read_back")
 
 
 __all__ = [n for n in dir() if n.endswith("_job")]

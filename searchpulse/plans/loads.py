@@ -42,6 +42,8 @@ class LoadResult:
     status: str
     error: str | None
     counts: LoadCounts
+    #: What went wrong in storage or on an executor; None if the batch itself was rejected.
+    cause: Exception | None = None
 
 
 def daily_batch(
@@ -110,7 +112,7 @@ def load_batch(
     except Exception as exc:  # reported per load; the other load still runs
         before = store.read(table).count()
         counts = LoadCounts(staged=0, deleted=0, kept=before, total=before)
-        return LoadResult(process, "failed", f"{type(exc).__name__}: {exc}", counts)
+        return LoadResult(process, "failed", f"{type(exc).__name__}: {exc}", counts, exc)
     return LoadResult(process, "success", None, counts)
 
 
