@@ -205,8 +205,10 @@ def interest_by_region(
     geo: str = "XA",
     category: int = 396,
     terms: DataFrame | None = None,
+    keep_low_volume: bool = True,
 ) -> DataFrame:
-    """Score per place and term over a window, low-volume places at 0.
+    """Score per place and term over a window, low-volume places at 0, or left out
+    unless ``keep_low_volume``.
 
     Default terms are every tracked text with a counted match (reported in
     matching form). Columns: geo_code, geo_name, term, searches, share, score.
@@ -222,7 +224,8 @@ def interest_by_region(
     else:
         listed = terms.drop("query").distinct()
     grid = place_grid(listed, places(regions, level, geo))
-    return score_rows(grid, totals, counts, ["geo_code"])
+    scored = score_rows(grid, totals, counts, ["geo_code"])
+    return scored if keep_low_volume else scored.where("score > 0")
 
 
 def interest_by_region_daily(

@@ -184,12 +184,20 @@ def interest_by_region_job(
     level: str = "region",
     geo: str = TRACKED_COUNTRY,
     category: int = TRACKED_CATEGORY,
+    keep_low_volume: bool = True,
 ) -> DataFrame:
     t = _t(spark, base)
-    out = interest.interest_by_region(t.search_log, t.tracked_terms, t.regions, start, end, level, geo, category)
+    out = interest.interest_by_region(
+        t.search_log, t.tracked_terms, t.regions, start, end, level, geo, category, keep_low_volume=keep_low_volume
+    )
     return out.select("geo_code", "geo_name", "term", "searches", "score")
 
 
+def interest_by_busy_region_job(spark: SparkSession, base: str) -> DataFrame:
+    """Regional interest without the regions where a term is hardly searched."""
+    return interest_by_region_job(spark, base, keep_low_volume=False)
+
+
 def interest_by_region_daily_job(
     spark: SparkSession, base: str, start: DateLike = PERIOD_START, end: DateLike = PERIOD_END
 ) -> DataFrame:

@@ -80,3 +80,10 @@ def test_categories_match_scoring_every_category(spark):
     found = predict_category(spark.createDataFrame(list(enumerate(new)), "event_id long, query string"), *model)
     assert {r["query"]: r["category"] for r in found.collect()} == want
     assert "NestedLoop" not in found._jdf.queryExecution().toString() and "Cartesian" not in found._jdf.queryExecution().toString()
+
+
+def test_low_volume_regions_can_be_left_out(spark):
+    everywhere = jobs.interest_by_region_job(spark, data_dir("sf0.01")).collect()
+    busy = jobs.interest_by_busy_region_job(spark, data_dir("sf0.01")).collect()
+    assert 0 < len(busy) < len(everywhere)
+    assert sorted(busy) == sorted(r for r in everywhere if r["score"])
