@@ -18,6 +18,12 @@ def training_labels(labels: DataFrame, label: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
 
 
-def sampled(rows: DataFrame, n: int) -> DataFrame:
-    """At most ``n`` rows, drawn by a hash of their id, so that reruns agree."""
-    return rows.orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(n)
+def sampled(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """The texts of at most ``n`` of the ``ids``, drawn by a hash so that reruns
+    agree, with the other columns of ``ids``.
+
+    Only ids are compared; texts are read for the few that are drawn. Of rows with
+    one id, the text that sorts first is taken.
+    """
+    drawn = ids.distinct().orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(n)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy(*ids.columns).agg(F.min("text").alias("text"))

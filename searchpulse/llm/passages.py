@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from searchpulse.llm.labels import held_out, sampled, training_labels
 from searchpulse.llm.texts import WHITE, PIECE_BYTES, WordHasher, bytes_and_bounds, documents, map_texts
+from searchpulse.session import materialize
 
 PASSAGE_WORDS = 64
 #: Bounds of the training sample: labelled documents, and passages of each (spread evenly).
@@ -144,7 +145,7 @@ def fit(rows: np.ndarray, cuts: np.ndarray, labels: np.ndarray, width: int = 24,
 def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     """Learn from at most ``MOST_DOCUMENTS`` labelled documents outside the held-out
     fold. Of long ones, ``MOST_PASSAGES`` passages spread over the whole text are learnt from."""
-    known = sampled(docs.select("doc_id", "text").join(training_labels(labels, "quality"), "doc_id"), MOST_DOCUMENTS)
+    known = materialize(sampled(docs, docs.select("doc_id").join(training_labels(labels, "quality"), "doc_id"), MOST_DOCUMENTS))
 
     def start():
         hasher, kinds = WordHasher(WHITE), byte_kinds()

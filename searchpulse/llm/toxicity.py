@@ -105,9 +105,9 @@ def train(docs: DataFrame, labels: DataFrame) -> WordClassifiers:
     known = training_labels(labels, "toxic")
     share = known.agg(F.avg("label")).first()[0]
     prior = min(max(share or 0.0, 1e-3), 0.5)
-    texts = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
-    toxic = sampled(texts.join(known.where("label = 1").select("doc_id"), "doc_id", "left_semi"), MOST_TOXIC)
-    rows = materialize(toxic.withColumn("toxic", F.lit(1)).unionByName(sampled(texts, MOST_UNLABELLED).withColumn("toxic", F.lit(0))))
+    ids = docs.select("doc_id").where(~held_out(F.col("doc_id")))
+    toxic = sampled(docs, ids.join(known.where("label = 1"), "doc_id", "left_semi"), MOST_TOXIC)
+    rows = materialize(toxic.withColumn("toxic", F.lit(1)).unionByName(sampled(docs, ids, MOST_UNLABELLED).withColumn("toxic", F.lit(0))))
 
     def all_words():
         hasher = WordHasher(SEPARATORS, HEADS)
