@@ -20,23 +20,33 @@ from searchpulse.llm.toxicity import score_toxicity, train
 from searchpulse.session import materialize
 
 
+#: Up to this many ids (8 bytes each) are broadcast to drop documents; beyond it, documents are shuffled.
+MOST_BROADCAST = 1_000_000
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` except those with one of the ``ids``."""
+    gone = materialize(ids.select("doc_id"))
+    return docs.join(F.broadcast(gone) if gone.count() <= MOST_BROADCAST else gone, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below 0.5; the classifiers learn from ``labels``."""
     scores = score_toxicity(docs, train(docs, spark.read.parquet(f"{folder}/labels.parquet")))
-    return docs.join(scores.where("score >= 0.5").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, scores.where("score >= 0.5"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group whose five-word shingles
     are four fifths alike. Of rows with one id, one stays."""
-    copies = similar_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    copies = similar_groups(docs).where("doc_id <> component_id")
+    return without(docs, copies).dropDuplicates(["doc_id"])
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
     found = find_test_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where(F.size("matches") > 0).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where(F.size("matches") > 0))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
