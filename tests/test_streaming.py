@@ -1,6 +1,9 @@
 """Streaming refreshes: files arriving in any order, restarts and replays."""
 
+import glob
+import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -96,32 +99,35 @@ def test_hourly_counts_stream_counts_every_search_once(spark):
     assert_same_rows(spark_rows(got), spark_rows(want), "hourly")
 
 
-def test_watermark_drops_only_late_rows(spark):
-    base = data_dir("sf0.01")
-    t = Tables(spark, base)
+def test_watermark_drops_late_searches_and_keeps_open_hours(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    term = t.tracked_terms.where("featured").orderBy("term").first()["term"]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # Split the log by arrival order into files so the watermark advances.
-    log = t.search_log.withColumn("part", F.date_format("received_ts", "yyyy-MM"))
-    log.repartition("part").sortWithinPartitions("received_ts").write.partitionBy("part").parquet(root + "/log")
-    files = sorted(spark.read.parquet(root + "/log").inputFiles())
-    for i, f in enumerate(files):
-        spark.read.parquet(f).write.parquet(f"{root}/arrivals/{i:03d}")
-    stream = searches.log_stream(spark, root + "/arrivals/*", max_files=1)
-    counts_root = root + "/counts"
-    q = searches.watermarked_counts_stream(spark, stream, t.tracked_terms, counts_root, root + "/ckpt", "6 hours")
-    drain(q)
-    got = spark.read.parquet(counts_root)
-    total = got.agg(F.sum("searches")).first()[0]
-    assert total is not None and total > 0
+    # Made-up arrivals of searches (id, hour). The second one moves the watermark to
+    # 14:00, which Spark holds late rows against from the batch after the next.
+    arrivals = [[(1, 10), (2, 10), (2, 10)], [(3, 20)], [(4, 20)], [(5, 10), (6, 15), (7, 21)]]
+    for i, searched in enumerate(arrivals):
+        rows = [(event_id, datetime(2025, 1, 1, hour), term) for event_id, hour in searched]
+        spark.createDataFrame(rows, "event_id long, event_ts timestamp, query_text string").coalesce(1).write.parquet(f"{root}/log/{i}")
+        for f in glob.glob(f"{root}/log/{i}/*.parquet"):
+            os.utime(f, (1_700_000_000 + i * 100, 1_700_000_000 + i * 100))
+    stream = searches.log_stream(spark, root + "/log/*", max_files=1)
+    drain(searches.watermarked_counts_stream(spark, stream, t.tracked_terms, root + "/counts", root + "/checkpoint", "6 hours"))
+    got = {r["hour"].hour: r["searches"] for r in searches.latest_counts(spark, root + "/counts").collect()}
+    assert got == {10: 2, 15: 1, 20: 2, 21: 1}
+
+
+def test_watermarked_counts_of_one_arrival_are_exact(spark):
+    base = data_dir("sf0.01")
+    got = streams.stream_counts_with_watermark_job(spark, base)
+    want = streams.stream_hourly_term_counts_job(spark, base)
+    assert_same_rows(spark_rows(got), spark_rows(want), "watermarked")
 
 
 def land_log_in_arrival_order(spark, base, landing, chunks=8):
     """Write the log as ``chunks`` files in received_ts order, each newer
     (by modification time) than the one before, so a stream reading one file
     per batch sees the log as it arrived and its watermark moves forward."""
-    import glob
-    import os
-
     log = Tables(spark, base).search_log
     secs = log.select(F.unix_micros("received_ts").alias("us"))
     cuts = secs.approxQuantile("us", [i / chunks for i in range(1, chunks)], 0.0)
