@@ -107,12 +107,6 @@ def to_smallints(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).cast("smallint").alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def drop_partial_flag(df: DataFrame) -> DataFrame:
-    """Drop ``is_partial`` and keep every row: a partial last day is loaded
-    and replaced by a later run."""
-    return df.drop("is_partial")
-
-
 def carry_geo_code(long_df: DataFrame, first_term: str) -> DataFrame:
     """One code per region name: the one on ``first_term``'s row, kept even
     when NULL or unlike other terms' codes. Columns: geo_name, geo_code."""
@@ -120,13 +114,6 @@ def carry_geo_code(long_df: DataFrame, first_term: str) -> DataFrame:
     return long_df.groupBy("geo_name").agg(code.alias("c")).select("geo_name", F.col("c.geo_code").alias("geo_code"))
 
 
-def tag_month(df: DataFrame, as_of) -> DataFrame:
-    """Add the run month's English abbreviation (``month_label``), no year."""
-    from searchpulse.functions.dates import month_label
-
-    return df.withColumn("month_label", month_label(as_of))
-
-
 def map_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Select source fields under target column names, in mapping order.
 
@@ -154,14 +141,6 @@ def conform_types(df: DataFrame, smallint_cols: Sequence[str], lengths: dict[str
     return to_smallints(checked.where(F.col("_ok")).drop("_problem", "_ok"), smallint_cols)
 
 
-def select_series(wide: DataFrame, terms: Sequence[str], key: str = "date", long: bool = False) -> DataFrame:
-    """A few terms' columns side by side by ``key`` (or long: key, term, score)."""
-    out = wide.select(key, *terms)
-    if long:
-        out = out.unpivot([key], list(terms), "term", "score")
-    return out
-
-
 def align_by_join(series: Sequence[DataFrame], key: str, null_safe: bool = True) -> DataFrame:
     """Inner-join per-term frames (``key`` plus one value column each) one
     after another. Repeated keys multiply and, with ``null_safe``, NULL keys

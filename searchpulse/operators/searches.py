@@ -141,17 +141,6 @@ def tag_terms(rows: DataFrame, terms: DataFrame, limit: int = BROADCAST_TERMS_LI
     return rows.join(side, "query", "left")
 
 
-def count_events(rows: DataFrame, keys: Sequence[str], name: str = "searches") -> DataFrame:
-    """Distinct ``event_id`` per group of ``keys``; the duplicate removal
-    aggregates partially in each task before it shuffles."""
-    keys = list(keys)
-    return (
-        rows.dropDuplicates(["event_id", *keys])
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias(name))
-    )
-
-
 def tally_frame(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts per key and term (``term`` NULL for the key's total) as a plan.
 

@@ -76,14 +76,3 @@ def backfill(
     """History after applying every batch in ``order`` with :func:`upsert`."""
     newest = latest_run_rows(batches, keys, order)
     return insert_all(delete_matching(history, batches, keys), newest)
-
-
-def upsert_by_date(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Daily history after replacing every stored row of each batch date."""
-    return upsert(history, batch, ["date"])
-
-
-def upsert_by_region_month(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Regional history after replacing every stored row of each batch code
-    and month label."""
-    return upsert(history, batch, ["geo_code", "month_label"])

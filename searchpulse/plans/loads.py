@@ -143,16 +143,3 @@ def daily_flow(
     """The daily flow for one run: score the trailing window from the log,
     align the headline terms by date and upsert the batch into daily history."""
     return load_daily(store, history, daily_batch(log, tracked, as_of, months))
-
-
-def region_flow(
-    store: HistoryStore,
-    log: DataFrame,
-    tracked: DataFrame,
-    regions: DataFrame,
-    history: DataFrame,
-    as_of: DateLike,
-) -> LoadResult:
-    """The regional flow for one run: score every region over the last month,
-    tag the run month and upsert into regional history by code and month."""
-    return load_region(store, history, region_batch(log, tracked, regions, as_of))

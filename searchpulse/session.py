@@ -42,12 +42,6 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD checkpoints at :func:`work_root` if the context has none."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(work_root(spark) + "/rdd")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared work folder and read it back.
 

@@ -176,14 +176,6 @@ def clustered_write(
     writer.parquet(path)
 
 
-def bucketed_table(
-    df: DataFrame, table: str, buckets: int, bucket_by: Sequence[str], sort_by: Sequence[str]
-) -> None:
-    """Save ``df`` as a catalog table bucketed and sorted by key, so joins and
-    aggregations on that key read co-located buckets without a shuffle."""
-    df.write.mode("overwrite").bucketBy(buckets, *bucket_by).sortBy(*sort_by).saveAsTable(table)
-
-
 def ensure_tables(store: HistoryStore, table: str, schema: T.StructType, initial: DataFrame | None = None) -> None:
     """Create a history table and its staging twin when missing; existing rows
     are left as they are."""

@@ -164,11 +164,3 @@ def region_refresh(store: HistoryStore, tracked: DataFrame) -> ResponseRefresh:
     return ResponseRefresh(
         store, "region_history", REGION_HISTORY, REGION_RESPONSES, ["geo_code", "month_label"], tracked, "region"
     )
-
-
-def incremental_refresh(
-    spark: SparkSession, refresh: ResponseRefresh, source_dir: str, checkpoint: str
-) -> StreamingQuery:
-    """Keep a history table current as landed run files arrive in
-    ``source_dir``; a restart from ``checkpoint`` skips files already applied."""
-    return refresh_stream(spark, refresh, source_dir, checkpoint)
