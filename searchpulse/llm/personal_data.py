@@ -60,9 +60,9 @@ def length_within(number: Column, least: int, most: int) -> Column:
     return F.length(number).between(least, most)
 
 
-# The expressions use possessive repeats, and a match starts where a run of its
-# characters starts or where the last match ended (\G). Both leave the matches as
-# they are, but a long run is read once and not once per character.
+# The expressions of the base kinds use possessive repeats, and a match starts where
+# a run of its characters starts or where the last match ended (\G). Both leave their
+# matches as they are, but a long run is read once and not once per character.
 
 #: Kinds whose spans make up the digest, in the order in which spans at one place are listed.
 BASE_KINDS = (
@@ -71,9 +71,24 @@ BASE_KINDS = (
     Kind("card", r"(?:(?<![0-9])|\G)[0-9]++(?:[\x20-][0-9]++)*+", "", lambda v: length_within(digits(v), 14, 19) & luhn(digits(v)), 0.7, "card|visa|master|credit|debit|tarjeta|karte|carte"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda v: length_within(digits(v), 10, 15), 0.6, "phone|call|tel|mobile|fax|llama|ruf"),
 )
+#: Countries by the length of their account numbers, without spaces.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Account numbers of each country's own length, so that a word or number after one is no part of it."""
+    by_length = (f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items())
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(by_length)})(?![A-Za-z0-9])"
+
+
 #: Further kinds, told by a checksum.
 ACCOUNT_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "", mod97, 0.9, "iban|account|bank|cuenta|konto|compte"),
+    Kind("iban", account_pattern(), "", mod97, 0.9, "iban|account|bank|cuenta|konto|compte"),
 )
 KINDS = BASE_KINDS + ACCOUNT_KINDS
 NEARBY = 40
