@@ -1,107 +1,159 @@
 """Find passages that texts repeat from one another, whatever stands around them.
 
-A gear hash rolls over each text and looks back 16 bytes. Where it is small at
-the start of a word, a chunk ends. Cuts thus follow from the content near them:
-text put in before a passage shifts it, but leaves its chunks as they were.
-Chunks are compared by digest, and runs of repeated chunks make up a passage.
+A gear hash rolls over the words of each text. Where it is smallest among its
+neighbours, the text has a mark. Marks follow from the words near them alone, and
+every stretch of the least length holds one, so texts that share a passage share
+marks. Marks that follow one another in an earlier text too are the inside of a
+passage. At its ends, stretches of the least length are compared word by word.
 """
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searchpulse.llm.texts import PIECE_BYTES, WHITE, bytes_and_bounds, documents, map_texts, mixed
+from searchpulse.llm.texts import WHITE, WordHasher, bytes_and_bounds, documents, map_texts, mixed
+from searchpulse.session import materialize
 
-#: One word start in so many ends a chunk; a chunk has no more words than the second number.
-WORDS_PER_CHUNK, MOST_WORDS = 8, 64
 #: Words that a repeated passage must have.
 LEAST_WORDS = 16
 
-GEAR = (mixed(np.arange(1, 257, dtype=np.uint64)) & np.uint64(0xFFFF)).astype(np.uint16)
-
-
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The rolling hash ``h = 2 h + GEAR[byte]`` modulo 2**16 after each byte, by doubling how far each looks back."""
-    h = GEAR[data]
-    for back in (1, 2, 4, 8):
-        before = h[:-back] << np.uint16(back)
-        h[back:] += before
-    return h
-
-
-def chunk_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the chunks of a text start, and where its words do."""
-    white = np.zeros(256, bool)
-    white[list(WHITE)] = True
-    words, cuts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for at in range(0, len(data), PIECE_BYTES):
-        low = max(0, at - 16)  # what the hash looks back on
-        piece = data[low : at + PIECE_BYTES]
-        space = white[piece]
-        first = np.flatnonzero(~space[1:] & space[:-1]) + 1
-        first = first[first + low >= max(at, 1)]
-        words.append(first + low)
-        cuts.append(first[gear_hashes(piece)[first - 1] < 65536 // WORDS_PER_CHUNK] + low)
-    word, cut = np.concatenate(words), np.concatenate([[0], *cuts]).astype(np.int64)
-    if len(data) and not white[data[0]]:
-        word = np.concatenate([[0], word])
-    sizes = np.diff(np.searchsorted(word, np.append(cut, len(data))))
-    long = np.flatnonzero(sizes > MOST_WORDS)  # such as one word over and over
-    more = [word[np.searchsorted(word, cut[i]) + np.arange(MOST_WORDS, sizes[i], MOST_WORDS)] for i in long]
-    return np.unique(np.concatenate([cut, *more])).astype(np.int64), word
-
-
-def chunks(docs: DataFrame) -> DataFrame:
-    """One row per chunk: ``doc_id``, its ``place`` in the text, digest (``high``,
-    ``low``), ``start`` and ``end`` (code points) and ``words``."""
+GEARS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+
+
+def mark_words(least_words: int) -> int:
+    """Words that a mark covers: so many that neighbouring marks of a text leave no word out between them."""
+    return least_words // 2 + 1
+
+
+def gear_hashes(words: np.ndarray, at: np.ndarray, size: int, gear: int = GEARS[0]) -> np.ndarray:
+    """The rolling hash ``h = gear h + word`` over the ``size`` words from each place in ``at``."""
+    h = np.zeros(len(at), np.uint64)
+    for k in range(size):
+        h = h * np.uint64(gear) + words[at + k]
+    return mixed(h)
+
+
+def mark_places(words: np.ndarray, cuts: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the marks of texts whose words lie between ``cuts``:
+    the first smallest hash in each stretch of ``least_words``."""
+    size = mark_words(least_words)
+    hashes = gear_hashes(words, np.arange(max(0, len(words) - size + 1)), size)
+    stretch = np.flatnonzero(np.arange(len(words)) + least_words <= np.repeat(cuts[1:], np.diff(cuts)))
+    least, place = hashes[stretch], stretch
+    for k in range(1, least_words - size + 1):
+        other = hashes[stretch + k]
+        place = np.where(other < least, stretch + k, place)
+        least = np.minimum(other, least)
+    new = np.diff(place, prepend=-1) != 0
+    return place[new], least[new]
+
+
+def places_in_texts(data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, at: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The n + 1 bounds between texts of the words ``at``, and within each text
+    their places and the code points of the bytes ``start`` and ``end``."""
+    letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    held = np.searchsorted(at, cuts)
+    of = np.repeat(np.arange(len(cuts) - 1), np.diff(held))
+    before = letters[bounds[of]]
+    return held, [at - cuts[of], letters[start] - before, letters[end] - before]
+
+
+def lists(held: np.ndarray, **columns: np.ndarray) -> pa.Array:
+    """Structs of ``columns``, in one list per text."""
+    kinds = {name: pa.int64() if name in ("mark", "high", "low") else pa.int32() for name in columns}
+    arrays = [pa.array(x.view(np.int64) if x.dtype == np.uint64 else x, kinds[name]) for name, x in columns.items()]
+    return pa.ListArray.from_arrays(pa.array(held, pa.int32()), pa.StructArray.from_arrays(arrays, list(kinds)))
+
+
+def marks(docs: DataFrame, least_words: int) -> DataFrame:
+    """One row per mark: ``doc_id``, its hash (``mark``), the place of its first word
+    (``at``), and its ``start`` and ``end`` (code points)."""
+    size = mark_words(least_words)
+
+    def start():
+        hasher = WordHasher(WHITE, fold=False)
+
+        def each(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+            data, bounds = bytes_and_bounds(texts)
+            words, first, end, cuts = hasher(data, bounds)
+            at, mark = mark_places(words, cuts, least_words)
+            held, (place, a, b) = places_in_texts(data, bounds, cuts, at, first[at], end[at + size - 1])
+            return pa.RecordBatch.from_arrays([ids, lists(held, mark=mark, at=place, start=a, end=b)], ["doc_id", "marks"])
+
+        return each
+
+    made = map_texts(docs, "marks array<struct<mark:long,at:int,start:int,end:int>>", start)
+    return made.select("doc_id", F.explode("marks").alias("mark")).select("doc_id", "mark.*")
+
+
+def stretches(docs: DataFrame, asked: DataFrame, least_words: int) -> DataFrame:
+    """Every stretch of ``least_words`` around the marks at ``places`` of the documents in
+    ``asked``: ``doc_id``, digest (``high``, ``low``), ``at``, ``start`` and ``end``."""
+    reach = np.arange(mark_words(least_words) - least_words, 1)
 
     def start():
-        def cut(data: np.ndarray) -> list[dict]:
-            starts, words = chunk_starts(data)
-            if not len(words):
-                return []
-            held, ends = data.tobytes(), np.append(starts[1:], len(data))
-            digests = np.frombuffer(b"".join(blake2b(held[a:b].strip(), digest_size=16).digest() for a, b in zip(starts.tolist(), ends.tolist())), np.int64).reshape(-1, 2)
-            letters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            return [digests[:, 0], digests[:, 1], letters[starts], letters[ends], np.diff(np.searchsorted(words, np.append(starts, len(data))))]
+        hasher = WordHasher(WHITE, fold=False)
 
         def each(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
             data, bounds = bytes_and_bounds(texts)
-            found = [cut(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-            sizes = np.cumsum([0] + [len(x[0]) if x else 0 for x in found])
-            kinds = {"high": pa.int64(), "low": pa.int64(), "start": pa.int32(), "end": pa.int32(), "words": pa.int32()}
-            columns = [pa.array(np.concatenate([np.zeros(0, np.int64), *(x[k] for x in found if x)]), kind) for k, kind in enumerate(kinds.values())]
-            rows = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(columns, list(kinds)))
-            return pa.RecordBatch.from_arrays([ids, rows], ["doc_id", "chunks"])
+            words, first, end, cuts = hasher(data, bounds)
+            places = ids.field("places")
+            of = np.repeat(np.arange(len(ids)), places.value_lengths().to_numpy(zero_copy_only=False))
+            at = (places.flatten().to_numpy(zero_copy_only=False) + cuts[of])[:, None] + reach
+            at = np.unique(at[(at >= cuts[of][:, None]) & (at + least_words <= cuts[of + 1][:, None])])
+            high, low = (gear_hashes(words, at, least_words, gear) for gear in GEARS)
+            held, (place, a, b) = places_in_texts(data, bounds, cuts, at, first[at], end[at + least_words - 1])
+            return pa.RecordBatch.from_arrays([ids, lists(held, high=high, low=low, at=place, start=a, end=b)], ["doc_id", "found"])
 
         return each
 
-    made = map_texts(docs, "chunks array<struct<high:long,low:long,start:int,end:int,words:int>>", start)
-    return made.select("doc_id", F.posexplode("chunks").alias("place", "chunk")).select("doc_id", "place", "chunk.*")
+    # The places travel with the id, which comes back as it was.
+    held = docs.select("doc_id", "text").join(asked, "doc_id").select(F.struct("doc_id", "places").alias("doc_id"), "text")
+    made = map_texts(held, "found array<struct<high:long,low:long,at:int,start:int,end:int>>", start)
+    return made.select("doc_id.doc_id", F.explode("found").alias("found")).select("doc_id", "found.*")
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages that stand in a text with a smaller ``doc_id`` too.
 
-    Returns ``doc_id``, ``first_doc_id`` (the smallest that holds some of the
-    passage), ``start`` and ``end`` (code points, end exclusive) and ``words`` for
-    each run of repeated chunks with ``least_words`` or more. The ends of a passage
-    that share a chunk with other text are not part of it. Repeats inside one text,
-    and rows with the same id, don't count. Empty and NULL texts have none.
+    A word is repeated if it is in a stretch of ``least_words`` or more that one
+    earlier text holds as well. Stretches that overlap make up one passage. White
+    space between words may differ, upper and lower case may not. Returns
+    ``doc_id``, ``first_doc_id`` (the smallest that holds such a stretch of the
+    passage), ``start`` and ``end`` (code points, end exclusive) and ``words``.
+    Repeats inside one text, and rows with the same id, don't count. Empty and
+    NULL texts have none.
     """
-    pieces = chunks(docs)
-    held = pieces.groupBy("high", "low").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last").drop("last")
-    again = pieces.join(held, ["high", "low"]).where("doc_id > first_doc_id").dropDuplicates(["doc_id", "place"])
-    run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
-    passages = again.withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("first_doc_id").alias("first_doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")
-    )
-    return passages.where(F.col("words") >= least_words).drop("run")
+    size, spare = mark_words(least_words), least_words - mark_words(least_words)
+    found = marks(docs, least_words)
+    first = found.groupBy("mark").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
+    shared = materialize(found.join(first, "mark").select(found.columns + [F.col("first.doc_id").alias("first_doc_id"), (F.col("first.at") - F.col("at")).alias("shift")]))
+
+    in_order = Window.partitionBy("doc_id").orderBy("at")
+    follows = lambda c: F.lag(c).over(in_order) == F.col(c)
+    joined = follows("first_doc_id") & follows("shift") & (F.col("at") - F.lag("at").over(in_order) <= size)
+    again = shared.where("doc_id > first_doc_id").dropDuplicates(["doc_id", "at"])
+    again = again.withColumn("new", F.when(joined, 0).otherwise(1)).withColumn("run", F.sum("new").over(in_order))
+    inside = again.groupBy("doc_id", "run").agg(
+        F.min("at").alias("at"), (F.max("at") + size).alias("to"), F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id")
+    ).where(F.col("to") - F.col("at") >= least_words).drop("run")
+
+    run = Window.partitionBy("doc_id", "run")
+    at_ends = again.withColumn("low", F.min("at").over(run)).withColumn("high", F.max("at").over(run)).where((F.col("at") - F.col("low") <= spare) | (F.col("high") - F.col("at") <= spare))
+    asked = materialize(shared.join(at_ends.select("mark").distinct(), "mark", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("places")))
+    near = stretches(docs, asked, least_words)
+    held = near.groupBy("high", "low").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).where("first_doc_id < last").drop("last")
+    ends = near.join(held, ["high", "low"]).where("doc_id > first_doc_id").withColumn("to", F.col("at") + least_words)
+
+    before = F.max("to").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    every = ends.select(inside.columns).unionByName(inside).withColumn("new", F.when(F.col("at") < before, 0).otherwise(1))
+    passages = every.withColumn("passage", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "passage")
+    return passages.agg(
+        F.min("first_doc_id").alias("first_doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), (F.max("to") - F.min("at")).cast("long").alias("words")
+    ).drop("passage")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

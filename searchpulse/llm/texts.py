@@ -71,16 +71,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class WordHasher:
     """Hash the words of texts: runs of bytes that are not separators.
 
-    A-Z count as a-z. A word's hash is a polynomial in its bytes modulo 2**64,
+    A-Z count as a-z unless ``fold`` is off. A word's hash is a polynomial in its bytes modulo 2**64,
     read off running sums over the buffer, then mixed. With ``heads``, the first
     so many bytes of longer words are hashed too, in further rows of the hashes.
     """
 
     BASE = 0x9E3779B97F4A7C15 | 3
 
-    def __init__(self, separators: bytes, heads: tuple[int, ...] = ()):
+    def __init__(self, separators: bytes, heads: tuple[int, ...] = (), fold: bool = True):
         codes = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(self.BASE)) | np.uint64(1)
-        codes[65:91] = codes[97:123]
+        if fold:
+            codes[65:91] = codes[97:123]
         self.word = np.ones(256, bool)
         self.word[list(separators)] = False
         codes[~self.word] = 0

@@ -55,6 +55,41 @@ def test_a_shared_passage_is_found_wherever_it_stands(spark):
     assert len(clean[2]) == len(rows[1][1]) - r["end"] + r["start"] and clean[3] == rows[2][1] and clean[4] is None
 
 
+def brute_passages(texts, least):
+    first, found = {}, set()
+    for i, t in sorted(texts):
+        words = list(re.finditer(r"[^\x20\x09-\x0D]+", t or ""))
+        own = [tuple(w[0] for w in words[k : k + least]) for k in range(len(words) - least + 1)]
+        spans = []
+        for k, stretch in enumerate(own):
+            if stretch in first and spans and k < spans[-1][1]:
+                spans[-1] = (spans[-1][0], k + least, min(spans[-1][2], first[stretch]))
+            elif stretch in first:
+                spans.append((k, k + least, first[stretch]))
+        found |= {(i, f, words[a].start(), words[b - 1].end(), b - a) for a, b, f in spans}
+        for stretch in own:
+            first.setdefault(stretch, i)
+    return found
+
+
+def test_repeated_passages_equal_a_comparison_of_all_stretches(spark):
+    draw, rows = random.Random(8), [(900, None), (901, ""), (902, "é " * 40), (903, "é\n" * 30)]
+    pool = [prose(f"pool{i}", 60).split() for i in range(12)]
+    for i in range(250):
+        words = []
+        for _ in range(draw.randint(1, 6)):
+            if draw.random() < 0.5:
+                words += prose(draw.random(), draw.randint(0, 20)).split() + ["é😀"]
+            else:
+                a = draw.randint(0, 40)
+                words += draw.choice(pool)[a : a + draw.randint(3, 51)]
+        rows.append((i, draw.choice([" ", "  "]).join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for least in (16, 5):
+        got = repeated_passages.repeated_passages(docs, least).select("doc_id", "first_doc_id", "start", "end", "words").collect()
+        assert len(got) == len(set(got)) and set(map(tuple, got)) == brute_passages(rows, least)
+
+
 def test_benchmark_items_are_found_and_others_left(spark):
     items = [(i, prose(f"item{i}", 15 + i)) for i in range(30)] + [(98, None), (99, "")]
     rows = [(i, f"{prose(i, 150)} {items[i][1].upper() if i < 10 else prose(i + 500, 40)} {prose(i + 1000, 300)}") for i in range(20)] + [(50, None), (51, "")]
