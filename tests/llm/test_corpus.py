@@ -90,6 +90,12 @@ def test_repeated_passages_equal_a_comparison_of_all_stretches(spark):
         assert len(got) == len(set(got)) and set(map(tuple, got)) == brute_passages(rows, least)
 
 
+def test_short_repeats_from_unrelated_texts_make_no_passage(spark):
+    words = prose("whole", 300).split()
+    rows = [(i, f"{prose(i, 20)} {' '.join(words[i : i + 15])} {prose(i + 500, 20)}") for i in range(0, 286, 2)] + [(999, " ".join(words))]
+    assert repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
 def test_benchmark_items_are_found_and_others_left(spark):
     items = [(i, prose(f"item{i}", 15 + i)) for i in range(30)] + [(98, None), (99, "")]
     rows = [(i, f"{prose(i, 150)} {items[i][1].upper() if i < 10 else prose(i + 500, 40)} {prose(i + 1000, 300)}") for i in range(20)] + [(50, None), (51, "")]
