@@ -207,8 +207,10 @@ def interest_by_region(
     terms: DataFrame | None = None,
     keep_low_volume: bool = True,
 ) -> DataFrame:
-    """Score per place and term over a window, low-volume places at 0, or left out
-    unless ``keep_low_volume``.
+    """Score per place and term over a window.
+
+    Places without a search for the term score 0, or are left out unless
+    ``keep_low_volume``.
 
     Default terms are every tracked text with a counted match (reported in
     matching form). Columns: geo_code, geo_name, term, searches, share, score.
@@ -225,7 +227,7 @@ def interest_by_region(
         listed = terms.drop("query").distinct()
     grid = place_grid(listed, places(regions, level, geo))
     scored = score_rows(grid, totals, counts, ["geo_code"])
-    return scored if keep_low_volume else scored.where("score > 0")
+    return scored if keep_low_volume else scored.where("searches > 0")
 
 
 def interest_by_region_daily(

@@ -193,9 +193,22 @@ def interest_by_region_job(
     return out.select("geo_code", "geo_name", "term", "searches", "score")
 
 
+def interest_by_active_region_job(
+    spark: SparkSession,
+    base: str,
+    start: DateLike = PERIOD_START,
+    end: DateLike = PERIOD_END,
+    level: str = "region",
+    geo: str = TRACKED_COUNTRY,
+    category: int = TRACKED_CATEGORY,
+) -> DataFrame:
+    """Regional interest without the places where a term was never searched."""
+    return interest_by_region_job(spark, base, start, end, level, geo, category, keep_low_volume=False)
+
+
 def interest_by_busy_region_job(spark: SparkSession, base: str) -> DataFrame:
-    """Regional interest without the regions where a term is hardly searched."""
-    return interest_by_region_job(spark, base, keep_low_volume=False)
+    """Regional interest without the regions where a term scores 0."""
+    return interest_by_active_region_job(spark, base).where("score > 0")
 
 
 def interest_by_region_daily_job(

@@ -1,4 +1,4 @@
-"""The scheduled daily run and the load report.
+"""The scheduled daily run, the load report, and putting stored histories right.
 
 A run reads ``as_of`` once and uses it in every step: extract regions, extract
 dates, hand each batch off through CSV, load regions, then load dates. A failed
@@ -11,25 +11,33 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from searchpulse.functions.dates import DateLike
+from searchpulse.functions.dates import DateLike, as_date, month_label
+from searchpulse.operators import catchup, interest, responses
+from searchpulse.operators.reshape import to_smallints
+from searchpulse.operators.upsert import backfill
 from searchpulse.plans import jobs
 from searchpulse.plans.loads import (
     DAILY_COLUMNS,
+    DAILY_KEYS,
     REGION_COLUMNS,
+    REGION_KEYS,
+    REGION_LENGTHS,
     LoadResult,
     daily_batch,
+    first_problem,
     load_daily,
     load_region,
     region_batch,
 )
-from searchpulse.session import new_run_folder
+from searchpulse.session import materialize, new_run_folder
 from searchpulse.sources.handoff import round_trip
-from searchpulse.sources.store import HistoryStore
-from searchpulse.sources.tables import FEATURED_COLUMNS, Tables
+from searchpulse.sources.store import LOAD_LOG, HistoryStore
+from searchpulse.sources.tables import DAILY_HISTORY, FEATURED_COLUMNS, REGION_HISTORY, Tables
+from searchpulse.sources.versions import RunHistory
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -104,3 +112,98 @@ def scheduled_run_job(spark: SparkSession, base: str, as_of: DateLike = jobs.PER
     region_result = load_region(store, t.region_history, region_handoff)
     daily_result = load_daily(store, t.daily_history, daily_handoff)
     return record(store, report_rows(spark, [region_result, daily_result]), f"as_of-{as_of}")
+
+
+def log_loads(history: DataFrame, loads: DataFrame, keys: list[str], process: str, failed: bool) -> DataFrame:
+    """The log rows of many loads made one after another, in one pass.
+
+    ``loads`` has ``as_of``, the ``keys`` and ``staged`` (how many rows) of what each
+    load brings; 0 rows stand for an empty batch. A load deletes what its keys held
+    before it: the rows of the last load that had the key, or those of ``history``.
+    """
+    before = history.count()
+    if failed:
+        counts = loads.groupBy("as_of").agg(F.sum("staged").alias("staged"), F.lit(0).alias("deleted"))
+        total = F.lit(before)
+    else:
+        held = history.groupBy(*keys).agg(F.count(F.lit(1)).alias("held"))
+        per_key = loads.groupBy("as_of", *keys).agg(F.sum("staged").alias("staged")).join(held, keys, "left")
+        last = F.lag("staged").over(Window.partitionBy(*keys).orderBy("as_of"))
+        per_key = per_key.withColumn("deleted", F.coalesce(last, "held", F.lit(0)))
+        counts = per_key.groupBy("as_of").agg(F.sum("staged").alias("staged"), F.sum("deleted").alias("deleted"))
+        total = F.lit(before) + F.sum(F.col("staged") - F.col("deleted")).over(Window.partitionBy(F.lit(0)).orderBy("as_of"))
+    rows = counts.withColumn("total", total).withColumn("process", F.lit(process)).withColumn("status", F.lit("failed" if failed else "success"))
+    rows = rows.withColumn("kept", F.col("total") if failed else F.col("total") - F.col("staged"))
+    return rows.select(*(F.col(f.name).cast(f.dataType) for f in LOAD_LOG))
+
+
+def resume_scheduled_runs_job(
+    spark: SparkSession, base: str, first: DateLike = jobs.PERIOD_START, last: DateLike = jobs.PERIOD_END, work: str | None = None
+) -> DataFrame:
+    """Continue the daily schedule on stored histories; returns the log of all loads.
+
+    ``work`` is the folder that keeps both histories and the log between sessions; a
+    new one starts from the given histories. Each process makes the loads of every day
+    from ``first`` to ``last`` that come after its last logged one. All of them are
+    worked out in one pass over the search log, with the same histories and the same
+    log as one by one. A process's new history and its log rows are committed
+    together, so a stop at any point neither loses nor repeats a load.
+    """
+    t = Tables(spark, base)
+    store = HistoryStore(spark, work or new_run_folder(spark, "scheduled_runs"))
+    store.ensure("region_history", REGION_HISTORY, t.region_history)
+    store.ensure("daily_history", DAILY_HISTORY, t.daily_history)
+    logged = {r["process"]: r["as_of"] for r in store.load_log().groupBy("process").agg(F.max("as_of").alias("as_of")).collect()}
+
+    def due(process: str):
+        """The first and last day still to load, if any."""
+        start = as_date(first) if process not in logged else F.greatest(as_date(first), F.date_add(F.lit(logged[process]), 1))
+        days = spark.range(1).select(start.alias("first"), as_date(last).alias("last")).first()
+        return days if days["first"] <= days["last"] else None
+
+    def load(table: str, process: str, batch: DataFrame, loads: DataFrame, keys: list[str], lengths: dict[str, int]) -> None:
+        history, batch = store.read(table), materialize(batch)
+        failed = first_problem(batch, lengths) is not None
+        log = log_loads(history, loads, keys, process, failed)
+        if failed:
+            return store.commit({}, log)
+        rows = backfill(history, to_smallints(batch, FEATURED_COLUMNS).withColumn("_run", F.lit(0)), keys, ["_run"])
+        store.commit({table: store.write_snapshot(table, rows.select(*history.columns), keys)}, log)
+
+    if days := due("region_load"):
+        runs = spark.range(1).select(F.explode(F.sequence(F.lit(days["first"]), F.lit(days["last"]))).alias("as_of"))
+        runs = runs.withColumn("month_label", month_label(F.col("as_of")))
+        loads = interest.place_grid(runs, interest.places(t.regions, "region", jobs.TRACKED_COUNTRY).select("geo_code")).withColumn("staged", F.lit(1))
+        loads = loads.unionByName(runs.select("*", F.lit(None).cast("string").alias("geo_code"), F.lit(0).alias("staged")))
+        batch = catchup.region_catchup_batch(t.search_log, t.tracked_terms, t.regions, days["first"], days["last"])
+        load("region_history", "region_load", batch.select(*REGION_COLUMNS), loads, REGION_KEYS, REGION_LENGTHS)
+    if days := due("daily_load"):
+        loads = catchup.run_windows(days["first"], days["last"]).withColumn("staged", F.lit(1))
+        batch = catchup.daily_catchup_batch(t.search_log, t.tracked_terms, days["first"], days["last"])
+        load("daily_history", "daily_load", batch.select(*DAILY_COLUMNS), loads, DAILY_KEYS, {})
+    return store.load_log()
+
+
+def withdraw_run_job(spark: SparkSession, base: str, *run_ids: int) -> DataFrame:
+    """Apply every landed run to both histories, then take some back out; returns the
+    daily history.
+
+    Every date and region that a withdrawn run covered shows the latest other run
+    again, or what was there before any run. By default the latest run that covers a
+    date goes. Unknown runs change nothing. Both histories are written, and change
+    together or, on a failure, not at all.
+    """
+    t = Tables(spark, base)
+    store = HistoryStore(spark, new_run_folder(spark, "withdrawn_run"))
+    daily = RunHistory(store, "daily_history", DAILY_HISTORY, DAILY_KEYS)
+    region = RunHistory(store, "region_history", REGION_HISTORY, REGION_KEYS)
+    daily.start(t.daily_history)
+    region.start(t.region_history)
+    by_day = responses.daily_batches(t.daily_responses, t.tracked_terms).where("problem IS NULL")
+    by_region = responses.region_batches(t.region_responses, t.tracked_terms).where("problem IS NULL")
+    store.commit(daily.replaced([], by_day) | region.replaced([], by_region))
+    if not run_ids:
+        latest = jobs.latest_run_id(daily.runs().where("run_id IS NOT NULL"))
+        run_ids = () if latest is None else (latest,)
+    store.commit(daily.replaced(run_ids) | region.replaced(run_ids))
+    return daily.read()

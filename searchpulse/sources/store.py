@@ -12,8 +12,9 @@ History tables here are narrow and keyed by day or by region and month, so
 their size grows with calendar time, not with search volume; rewriting a full
 snapshot per load stays cheap at any log size.
 
-The root also holds a list of published snapshots. A store opened later on the
-same root, in any session, goes on from the newest of them.
+The root also holds a list of commits. A commit names the new snapshot of one or
+more tables, and the loads that made them, in one file, so all of it lasts or none.
+A store opened later on the same root, in any session, goes on from the last commit.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +32,15 @@ from pyspark.sql import types as T
 from searchpulse.operators.upsert import delete_matching, insert_all
 
 
+#: What is logged of a load, and the list of commits: snapshots of tables, and loads.
+LOAD_LOG = T.StructType([
+    T.StructField("as_of", T.DateType()), T.StructField("process", T.StringType()), T.StructField("status", T.StringType()),
+    *(T.StructField(c, T.LongType()) for c in ("staged", "deleted", "kept", "total")),
+])
+SNAPSHOTS = T.StructType([T.StructField("at", T.LongType()), T.StructField("table", T.StringType()), T.StructField("path", T.StringType())])
+COMMITS = T.StructType([*SNAPSHOTS, *LOAD_LOG])
+
+
 @dataclass
 class LoadCounts:
     """Row counts of one keyed load."""
@@ -64,43 +73,71 @@ class HistoryStore:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
-    def _snapshot_path(self, table: str) -> str:
-        return f"{self.root}/{table}/snapshot-{uuid.uuid4().hex[:12]}"
-
-    def _published(self, table: str) -> str:
-        return f"{self.root}/{table}/_published"
+    def _commits(self) -> DataFrame | None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return None
+        return self.spark.read.schema(COMMITS).json(f"{self.root}/_commits")
 
     def latest_snapshot(self, table: str) -> str | None:
-        """The folder published last under this root, if any."""
-        try:
-            entries = self.spark.read.schema("at long, path string").json(self._published(table))
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        newest = entries.orderBy(F.desc("at")).first()
+        """The folder committed last for a table under this root, if any."""
+        commits = self._commits()
+        newest = commits and commits.where(F.col("table") == table).orderBy(F.desc("at")).first()
         return newest["path"] if newest else None
 
-    def _note_published(self, table: str, path: str) -> None:
-        entry = self.spark.range(1).select(F.lit(time.time_ns()).alias("at"), F.lit(path).alias("path"))
-        entry.coalesce(1).write.mode("append").json(self._published(table))
+    def load_log(self) -> DataFrame:
+        """Every logged load: as_of, process, status and its row counts."""
+        commits = self._commits()
+        rows = self.spark.createDataFrame([], COMMITS) if commits is None else commits
+        return rows.where("process IS NOT NULL").select(*LOAD_LOG.names)
+
+    def write_snapshot(self, table: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> str:
+        """Write rows for a table into a fresh folder, which :meth:`commit` can make its content."""
+        path = f"{self.root}/{table}/snapshot-{uuid.uuid4().hex[:12]}"
+        (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.parquet(path)
+        return path
+
+    def _switch(self, table: str, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
+
+    def commit(self, snapshots: dict[str, str], loads: DataFrame | None = None) -> None:
+        """Make written snapshots the content of their tables, and log ``loads``, all together.
+
+        Tables are switched first. The commit lasts once its file is in the list; if
+        that fails, the tables are switched back, and a store opened later sees neither.
+        """
+        now, before = time.time_ns(), {}
+        rows = self.spark.createDataFrame([(now, t, p) for t, p in snapshots.items()], SNAPSHOTS)
+        if loads is not None:
+            rows = rows.unionByName(loads.select(F.lit(now).alias("at"), *LOAD_LOG.names), allowMissingColumns=True)
+        try:
+            for table, path in snapshots.items():
+                place = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").first()
+                before[table] = place["data_type"]
+                self._switch(table, path)
+            rows.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        except Exception:
+            for table, path in before.items():
+                self._switch(table, path)
+            raise
 
     def ensure(self, table: str, schema: T.StructType, initial: DataFrame | None = None) -> None:
         """Create the history table and its staging twin if missing.
 
-        A history table that was published under this root before is opened as it
+        A history table that was committed under this root before is opened as it
         was left. A new one starts from ``initial`` (rows kept as they are).
         """
         if not self.exists(table):
-            path = self.latest_snapshot(table)
-            if path is None:
-                path = self._snapshot_path(table)
+            stored = path = self.latest_snapshot(table)
+            if stored is None:
                 rows = initial if initial is not None else self.spark.createDataFrame([], schema)
-                rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(path)
-                self._note_published(table, path)
+                path = self.write_snapshot(table, rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(schema)}) USING parquet LOCATION '{path}'"
             )
+            if stored is None:
+                self.commit({table: path})
         # Staging is a managed table of the database (under ``root``), so it
         # can be truncated.
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.staging_name(table)} ({_ddl(schema)}) USING parquet")
@@ -122,15 +159,7 @@ class HistoryStore:
 
     def publish(self, table: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Write ``rows`` as a new snapshot and repoint the table at it."""
-        path = self._snapshot_path(table)
-        cols = self.read(table).columns
-        out = rows.select(*cols)
-        if sort_by:
-            out = out.sortWithinPartitions(*sort_by)
-        out.write.parquet(path)
-        self._note_published(table, path)
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
-        self.spark.catalog.refreshTable(f"{self.database}.{table}")
+        self.commit({table: self.write_snapshot(table, rows.select(*self.read(table).columns), sort_by)})
 
     def load(self, table: str, batch: DataFrame, keys: Sequence[str], sort_by: Sequence[str] = ()) -> LoadCounts:
         """Stage ``batch``, replace history rows matching it on ``keys`` with it,

@@ -3,137 +3,66 @@
 Landed files are read with a file stream source (any arrival order) and each
 micro-batch is applied in ``foreachBatch``:
 
-1. The micro-batch rows are added to a landing table, one folder per epoch, so
-   a replayed epoch overwrites its own rows instead of adding them twice.
-2. The runs it touched are rebuilt from every landed row of those runs (a run
-   can arrive over several files), with the same batch rules as a single-run
-   load; runs with a value that does not fit the table are skipped.
-3. For each key, the newest of those runs replaces the stored rows only when
-   the stored rows came from an older run (or from before any run), so an old
-   run that arrives late never overwrites newer values.
-4. The result is published as a new snapshot; a failed micro-batch publishes
-   nothing, and the stream's checkpoint makes a restart resume after the last
-   committed epoch and skip files already applied.
-
-The stored table carries the run that wrote each row (``_run_date``,
-``_run_id``; NULL for rows that predate the stream), which is the only state
-the stream needs besides its checkpoint.
+1. The micro-batch rows are added to a landing folder, laid out by run and epoch.
+   A replayed epoch overwrites its own rows instead of adding them twice.
+2. The runs it touched, and only those, are rebuilt from all their landed rows (a
+   run can arrive over several files), with the same batch rules as a single-run
+   load. A run with a value that does not fit the table brings nothing.
+3. These batches replace what the same runs brought before, and history is built
+   from the rows of all runs: each key shows its latest run. So an old run that
+   arrives late overwrites nothing newer, and a run that a late row spoils gives
+   way to the one before it.
+4. Both tables are committed together; a failed micro-batch changes nothing, and
+   the stream's checkpoint makes a restart resume after the last applied epoch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from searchpulse.operators.responses import RUN_ORDER, daily_batches, region_batches
-from searchpulse.operators.searches import bounded_broadcast
-from searchpulse.operators.upsert import any_null, latest_run_rows
+from searchpulse.operators.responses import daily_batches, region_batches
 from searchpulse.sources.store import HistoryStore
-from searchpulse.sources.tables import (
-    DAILY_HISTORY,
-    DAILY_RESPONSES,
-    FEATURED_COLUMNS,
-    REGION_HISTORY,
-    REGION_RESPONSES,
-)
-
-RUN_FIELDS = [T.StructField("_run_date", T.DateType()), T.StructField("_run_id", T.LongType())]
-
-
-def with_run_columns(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, *RUN_FIELDS])
-
-
-def _run_struct(date_col: str, id_col: str):
-    return F.struct(F.col(date_col).alias("d"), F.col(id_col).alias("i"))
-
-
-def apply_runs(
-    current: DataFrame, candidates: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Stored rows after applying the newest candidate run of each key.
-
-    ``current`` has ``columns`` plus the run columns; ``candidates`` has
-    ``columns`` plus ``run_date`` and ``run_id``, holding for each key only the
-    rows of its newest run. Candidate rows of a key replace the stored rows of
-    that key when those come from the same or an older run.
-    """
-    keys, columns = list(keys), list(columns)
-    stored_run = current.where(~any_null(keys)).groupBy(*keys).agg(
-        F.max(F.when(F.col("_run_id").isNotNull(), _run_struct("_run_date", "_run_id"))).alias("_stored")
-    )
-    cand = candidates.withColumn("_cand", _run_struct("run_date", "run_id"))
-    winners = cand.join(stored_run, keys, "left").where(
-        F.col("_stored").isNull() | (F.col("_cand") >= F.col("_stored"))
-    )
-    out_cols = [*columns, "_run_date", "_run_id"]
-    replaced = winners.select(*keys).distinct()
-    kept = current.join(replaced, keys, "left_anti").select(*out_cols)
-    added = winners.select(
-        *[F.col(c) for c in columns],
-        F.col("run_date").alias("_run_date"),
-        F.col("run_id").alias("_run_id"),
-    )
-    return kept.unionByName(added)
-
-
-def _smallints(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).cast("smallint") if c in FEATURED_COLUMNS else F.col(c) for c in df.columns])
+from searchpulse.sources.tables import DAILY_HISTORY, DAILY_RESPONSES, REGION_HISTORY, REGION_RESPONSES
+from searchpulse.sources.versions import RunHistory
 
 
 class ResponseRefresh:
     """One history table kept current from a stream of landed response files."""
 
-    def __init__(
-        self,
-        store: HistoryStore,
-        table: str,
-        history_schema: T.StructType,
-        landed_schema: T.StructType,
-        keys: Sequence[str],
-        tracked: DataFrame,
-        kind: str,
-    ):
-        self.store = store
-        self.table = table
-        self.schema = history_schema
+    def __init__(self, history: RunHistory, landed_schema: T.StructType, tracked: DataFrame, kind: str):
+        self.history = history
         self.landed_schema = landed_schema
-        self.keys = list(keys)
         self.tracked = tracked
         self.kind = kind
-        self.columns = history_schema.fieldNames()
-        self.landing = f"{store.root}/{table}_landed"
+        self.landing = f"{history.store.root}/{history.table}_landed"
 
     def start_table(self, history: DataFrame) -> None:
-        """Create the stored table from ``history`` unless it exists."""
-        initial = history.select(*self.columns).withColumn("_run_date", F.lit(None).cast("date")).withColumn(
-            "_run_id", F.lit(None).cast("long")
-        )
-        self.store.ensure(self.table, with_run_columns(self.schema), initial)
+        """Create the stored tables from ``history`` unless they exist."""
+        self.history.start(history)
 
     def batches(self, landed: DataFrame) -> DataFrame:
+        """What the runs among landed rows bring to history."""
         if self.kind == "daily":
             b = daily_batches(landed, self.tracked)
         else:
             b = region_batches(landed, self.tracked).where(F.col("geo_code").isNotNull())
-        return _smallints(b.where(F.col("problem").isNull()))
+        return b.where(F.col("problem").isNull())
 
     def apply(self, micro_batch: DataFrame, epoch_id: int) -> None:
         spark = micro_batch.sparkSession
-        micro_batch.write.mode("overwrite").parquet(f"{self.landing}/epoch={epoch_id}")
-        touched = micro_batch.select("run_id").distinct()
-        landed = spark.read.schema(self.landed_schema).parquet(self.landing).select(*self.landed_schema.fieldNames())
-        rows = landed.join(bounded_broadcast(touched), "run_id", "left_semi")
-        newest = latest_run_rows(self.batches(rows), self.keys, RUN_ORDER, keep_null_keys=False)
-        current = self.store.read(self.table)
-        self.store.publish(self.table, apply_runs(current, newest, self.keys, self.columns), self.keys)
+        landed = micro_batch.withColumn("run", F.col("run_id")).withColumn("epoch", F.lit(epoch_id))
+        landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run", "epoch").parquet(self.landing)
+        runs = [r["run_id"] for r in micro_batch.select("run_id").distinct().collect()]
+        if runs:
+            rows = spark.read.schema(self.landed_schema).option("basePath", self.landing).parquet(*(f"{self.landing}/run={r}" for r in runs))
+            changed = self.history.replaced(runs, self.batches(rows.select(*self.landed_schema.names)))
+            self.history.store.commit(changed)
 
     def read(self) -> DataFrame:
-        return self.store.read(self.table).select(*self.columns)
+        return self.history.read()
 
 
 def refresh_stream(
@@ -157,10 +86,9 @@ def refresh_stream(
 
 
 def daily_refresh(store: HistoryStore, tracked: DataFrame) -> ResponseRefresh:
-    return ResponseRefresh(store, "daily_history", DAILY_HISTORY, DAILY_RESPONSES, ["date"], tracked, "daily")
+    return ResponseRefresh(RunHistory(store, "daily_history", DAILY_HISTORY, ["date"]), DAILY_RESPONSES, tracked, "daily")
 
 
 def region_refresh(store: HistoryStore, tracked: DataFrame) -> ResponseRefresh:
-    return ResponseRefresh(
-        store, "region_history", REGION_HISTORY, REGION_RESPONSES, ["geo_code", "month_label"], tracked, "region"
-    )
+    history = RunHistory(store, "region_history", REGION_HISTORY, ["geo_code", "month_label"])
+    return ResponseRefresh(history, REGION_RESPONSES, tracked, "region")
