@@ -325,21 +325,36 @@ def term_pairs_in_sessions(log: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_queries(log: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most searched normalised queries of the whole log.
+#: Queries that a summary of frequent queries keeps at most. An estimate is off by
+#: no more than about 3.5 searches for every so many searches in the log.
+SUMMARY_QUERIES = 1_000_000
 
-    Counts are exact: one delivery per search, partial counts per task. The
-    ranking is ``orderBy().limit(k)``, which keeps at most ``k`` rows per
-    partition and merges only those, so memory stays bounded by ``k`` per task
-    however many distinct queries there are. Columns: query, est_searches.
+
+def approx_top_queries(log: DataFrame, k: int = 100, tracked_queries: int = SUMMARY_QUERIES) -> DataFrame:
+    """About the ``k`` most searched queries of the whole log, in bounded memory.
+
+    After searches are reduced to one delivery each, every task keeps a summary of its
+    frequent queries, of bounded size. Only the summaries are shuffled and merged, never
+    the distinct texts. Counts are exact while the log has fewer distinct queries than a
+    summary keeps. Columns: query, est_searches.
     """
-    one = first_deliveries(log, ["query_text"])
-    q = normalize_query("query_text")
-    counts = (
-        one.select(q.alias("query"))
-        .where(F.col("query").isNotNull() & (F.col("query") != ""))
-        .groupBy("query")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    top = counts.orderBy(F.col("n").desc(), F.col("query").asc()).limit(k)
-    return top.select("query", F.col("n").cast("double").alias("est_searches"))
+    one = first_deliveries(log, ["query_text"]).select(normalize_query("query_text").alias("query")).where("query <> ''")
+    top = one.agg(F.expr(f"approx_top_k(query, {k}, {tracked_queries})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("query"), F.col("t.count").cast("double").alias("est_searches"))
+
+
+def trending_searches(log: DataFrame, start: DateLike, end: DateLike, days: int = 28, k: int = 10) -> DataFrame:
+    """Per country and day, the ``k`` queries that rise most above their mean of the ``days`` days before.
+
+    Only days on which a query was searched can rise, so its usual level comes from a
+    window over its own days. Columns: country, date, rank, query, searches, rise.
+    """
+    one = first_deliveries(log, ["event_ts", "country", "query_text"])
+    one = one.select("country", F.to_date("event_ts").alias("date"), normalize_query("query_text").alias("query"))
+    one = one.where((F.col("query") != "") & F.col("country").isNotNull() & F.col("date").between(F.date_sub(as_date(start), days), as_date(end)))
+    daily = one.groupBy("country", "query", "date").agg(F.count(F.lit(1)).alias("searches"))
+    before = Window.partitionBy("country", "query").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    usual = F.coalesce(F.sum("searches").over(before), F.lit(0)) / days
+    rising = daily.withColumn("rise", F.round(F.col("searches") - usual, 6)).where((F.col("date") >= as_date(start)) & (F.col("rise") > 0))
+    ranked = top_k(rising, ["country", "date"], [F.desc("rise"), F.asc("query")], k, salt="query")
+    return ranked.select("country", "date", "rank", "query", "searches", "rise")

@@ -14,9 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchpulse.functions.dates import month_label
+from searchpulse.functions.dates import DateLike, as_date, month_label, timeframe_label
+from searchpulse.functions.text import normalize_query
 from searchpulse.operators.reshape import align_terms, batch_problems, check_term_columns, term_columns
 from searchpulse.operators.searches import bounded_broadcast
+from searchpulse.operators.searchlog import first_deliveries
+from searchpulse.session import materialize
 from searchpulse.sources.tables import DAILY_RESPONSES, FEATURED_COLUMNS, REGION_RESPONSES
 
 DAILY_COLS = [f.name for f in DAILY_RESPONSES.fields]
@@ -342,3 +345,76 @@ def daily_history_gaps(daily_history: DataFrame, columns: Sequence[str]) -> Data
         )
         .where((F.col("rows") == 0) | (F.col("null_scores") > 0))
     )
+
+
+def service_score_agreement(log: DataFrame, responses: DataFrame) -> DataFrame:
+    """How well each landed daily response agrees with the interest in the log on the same dates.
+
+    The log is counted once per country, category, day and landed term. Each day's
+    counts then go to all responses whose window holds the day, and every response
+    gets its own peak. Columns: run_id, term, days, mean_abs_diff, correlation.
+    """
+    rows = distinct_rows(responses).where(F.col("score").between(0, 100))
+    rows = rows.select("run_id", "term", F.col("geo").alias("country"), "category", "date", "score", normalize_query("term").alias("query")).distinct()
+    terms = bounded_broadcast(rows.select("query").distinct().withColumn("landed", F.lit(True)))
+    one = first_deliveries(log, ["event_ts", "country", "category", "query_text"])
+    one = one.select("country", "category", F.to_date("event_ts").alias("date"), normalize_query("query_text").alias("query"))
+    # Searches for other queries only count in a day's total, so they are one row per day.
+    one = one.join(terms, "query", "left").withColumn("query", F.when(F.col("landed"), F.col("query")))
+    day = ["country", "category", "date"]
+    counts = materialize(one.groupBy(*day, "query").agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.groupBy(*day).agg(F.sum("n").alias("total"))
+    shares = rows.join(totals, day).join(counts, [*day, "query"], "left").withColumn("share", F.coalesce(F.col("n") / F.col("total"), F.lit(0.0)))
+    peak = F.max("share").over(Window.partitionBy("run_id", "term"))
+    scored = shares.withColumn("log_score", F.when(peak > 0, 100 * F.col("share") / peak).otherwise(0.0))
+    varies = (F.min("score") != F.max("score")) & (F.min("log_score") != F.max("log_score"))
+    return scored.groupBy("run_id", "term").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(F.col("score") - F.col("log_score"))).alias("mean_abs_diff"),
+        F.when(varies, F.corr(F.col("score").cast("double"), "log_score")).alias("correlation"),
+    )
+
+
+def plan_missing_requests(
+    tracked: DataFrame, responses: DataFrame, start: DateLike, end: DateLike, geo: str = "XA", category: int = 396
+) -> DataFrame:
+    """The fewest requests that fetch every missing day of the tracked terms' daily series.
+
+    A term is due on the days on which it is tracked. A request covers a calendar
+    month; it starts on the first missing day that no earlier one covers. A term's
+    missing days are at most those of the period, and are walked through once.
+    Columns: term, timeframe, missing (days it fills).
+    """
+    tracked_days = F.sequence(F.greatest("added_on", as_date(start)), F.least(F.coalesce("retired_on", as_date(end)), as_date(end)))
+    open_terms = tracked.where((F.col("added_on") <= as_date(end)) & F.coalesce(F.col("retired_on") >= F.greatest("added_on", as_date(start)), F.lit(True)))
+    due = open_terms.select("term", F.explode(tracked_days).alias("date")).distinct()
+    good = F.col("score").between(0, 100) & ~F.col("is_partial") & (F.col("geo") == geo) & (F.col("category") == category)
+    missing = due.join(responses.where(good).select("term", "date").distinct(), ["term", "date"], "left_anti")
+    days = missing.groupBy("term").agg(F.array_sort(F.collect_list("date")).alias("days"))
+    request = lambda first, last, n: F.struct(first.alias("first"), last.alias("last"), n.alias("missing"))
+
+    def take(requests, day):
+        last = F.element_at(requests, -1)
+        more = F.concat(F.slice(requests, 1, F.size(requests) - 1), F.array(request(last["first"], last["last"], last["missing"] + 1)))
+        new = F.array(request(day, F.least(F.add_months(day, 1), as_date(end)), F.lit(1).cast("long")))
+        return F.when((F.size(requests) > 0) & (day <= F.coalesce(F.try_element_at(requests, F.lit(-1))["last"], as_date("0001-01-01"))), more).otherwise(F.concat(requests, new))
+
+    none = F.expr("CAST(array() AS array<struct<first: date, last: date, missing: long>>)")
+    requests = days.select("term", F.explode(F.aggregate("days", none, take)).alias("r"))
+    return requests.select("term", timeframe_label(F.col("r.first"), F.col("r.last")).alias("timeframe"), "r.missing")
+
+
+def daily_history_versions(history: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every row that the daily history ever held, with the days on which it was in force.
+
+    ``batches`` are the accepted runs' rows. A date's rows are replaced by the next run
+    that has the date. Adds ``run_id``, ``valid_from`` and ``valid_to``; the first two
+    are NULL for given rows, the last for rows still in force.
+    """
+    runs = batches.select("date", *RUN_ORDER).distinct()
+    following = F.lead("run_date").over(Window.partitionBy("date").orderBy(*RUN_ORDER))
+    by_run = batches.join(runs.withColumn("valid_to", following), ["date", *RUN_ORDER])
+    first = runs.groupBy("date").agg(F.min("run_date").alias("valid_to"))
+    given = history.join(first, "date", "left").withColumn("run_id", F.lit(None).cast("long")).withColumn("valid_from", F.lit(None).cast("date"))
+    columns = [*history.columns, "run_id", "valid_from", "valid_to"]
+    return by_run.withColumn("valid_from", F.col("run_date")).select(*columns).unionByName(given.select(*columns))
