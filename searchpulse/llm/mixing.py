@@ -3,7 +3,7 @@
 Each source's weight gives the words that the mix takes from it. Its documents
 are dealt by hash into blocks. A source that must give more than it has is taken
 whole as often as that fits, then in part: block after block in a random order,
-and single documents of the last block, until the target is met.
+and those documents of the last block that still fit the target.
 
 The drawn blocks are then spread over output shards by a splitting tree. At the
 root stand all draws. Each node sends a random, exactly half-sized subset to
@@ -25,6 +25,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_DOCUMENTS = 2048
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
+#: Output shards there are at least, and the words that one holds at most, on average.
+LEAST_SHARDS, SHARD_WORDS = 16, 50_000_000
 #: Sources up to this many are joined by broadcast; beyond it, by shuffle.
 MOST_BROADCAST = 100_000
 
@@ -58,7 +60,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_re
     )
 
 
-def mix_sources(docs: DataFrame, shards: int = 16, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 1) -> DataFrame:
+def mix_sources(docs: DataFrame, shards: int | None = None, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 1) -> DataFrame:
     """How often each document goes into the mix, and to which shards.
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (words of the
@@ -85,6 +87,8 @@ def mix_sources(docs: DataFrame, shards: int = 16, weights: tuple[int, ...] = WE
         blocks.withColumn("gap", F.col("rest") - F.sum("block_size").over(in_order) + F.col("block_size"))
         .withColumn("part", F.when(F.col("gap") <= 0, "none").when(F.col("gap") >= F.col("block_size"), "whole").otherwise("some"))
     )
+    if shards is None:
+        shards = max(LEAST_SHARDS, int((plan.agg(F.sum("target")).first()[0] or 0) // SHARD_WORDS))
     placed = spread(blocks, shards, seed + 3)
     by_block = [dealt["source"].eqNullSafe(placed["source"]), dealt["block"] == placed["block"]]
     held = dealt.join(placed, by_block, "inner").select(dealt["*"], "gap", "part", "places")
@@ -97,14 +101,28 @@ def mix_sources(docs: DataFrame, shards: int = 16, weights: tuple[int, ...] = WE
 
 
 def fill_gap(docs: DataFrame) -> DataFrame:
-    """Choose documents of partly taken blocks: in a random order while they fit the
-    block's gap, then the one that brings the sum nearest to it."""
-    block = Window.partitionBy("source", "block")
-    docs = docs.withColumn("left", F.col("gap") - F.sum("size").over(block.orderBy("turn", "doc_id")))
-    docs = docs.withColumn("short", F.coalesce(F.min(F.when(F.col("left") >= 0, F.col("left"))).over(block), F.col("gap")))
-    off = F.when((F.col("left") < 0) & (F.abs(F.col("short") - F.col("size")) < F.col("short")), F.struct(F.abs(F.col("short") - F.col("size")), "doc_id"))
-    last = F.coalesce(F.col("doc_id") == F.min(off).over(block)["doc_id"], F.lit(False))
-    return docs.withColumn("extra", ((F.col("left") >= 0) | last).cast("int")).drop("left", "short")
+    """Choose documents of partly taken blocks: each that still fits the block's gap, then
+    the smallest one left if that brings the sum nearer. Long documents come first, as
+    they could not fill what short ones leave; those of about one length are in random order.
+
+    A block has a bounded number of documents, so they can be gone through in one row.
+    """
+    block = ["source", "block"]
+    sizes = docs.groupBy(*block, "turn", "doc_id").agg(F.sum("size").alias("size"), F.first("gap").alias("gap"))
+    power = -F.length(F.bin("size"))
+    held = sizes.groupBy(*block).agg(F.first("gap").cast("double").alias("gap"), F.array_sort(F.collect_list(F.struct(power.alias("power"), "turn", "doc_id", "size"))).alias("docs"))
+    state = lambda gap, taken: F.struct(gap.cast("double").alias("gap"), taken.alias("taken"))
+    fill = lambda s, d: F.when(d["size"] <= s["gap"], state(s["gap"] - d["size"], F.concat(s["taken"], F.array(d["doc_id"])))).otherwise(s)
+    none = F.array().cast(f"array<{docs.schema['doc_id'].dataType.simpleString()}>")
+    held = held.withColumn("s", F.aggregate("docs", state(F.col("gap"), none), fill))
+    left = F.filter("docs", lambda d: ~F.array_contains("s.taken", d["doc_id"]))
+    held = held.withColumn("next", F.array_min(F.transform(left, lambda d: F.struct(d["size"], d["turn"], d["doc_id"]))))
+    nearer = F.col("next.size") - F.col("s.gap") < F.col("s.gap")
+    taken = F.when(nearer, F.concat("s.taken", F.array("next.doc_id"))).otherwise(F.col("s.taken"))
+    chosen = held.select(F.col("source").alias("of"), F.explode(taken).alias("id"))
+    return docs.join(chosen, docs["source"].eqNullSafe(chosen["of"]) & (docs["doc_id"] == chosen["id"]), "left").select(
+        docs["*"], F.col("id").isNotNull().cast("int").alias("extra")
+    )
 
 
 def spread(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -130,13 +148,13 @@ def spread(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
     return materialize(joined.select("source", "block", "gap", "part", F.coalesce("places", none).alias("places")))
 
 
-def written_mix(docs: DataFrame, mix: DataFrame, shards: int = 16, seed: int = 1) -> DataFrame:
+def written_mix(docs: DataFrame, mix: DataFrame, seed: int = 1) -> DataFrame:
     """The mix itself: the columns of ``docs`` and of ``mix`` for each time that a
     document is taken, with its ``shard``. A shard's rows lie in one partition,
     shuffled. Columns of ``docs`` that ``mix`` has too are left out."""
     own = [c for c in docs.columns if c == "doc_id" or c not in (*mix.columns, "shard")]
     drawn = docs.select(own).join(mix, "doc_id").withColumn("shard", F.explode("shards")).drop("shards")
-    return drawn.repartitionByRange(shards, "shard").sortWithinPartitions("shard", draw(seed + 4, "doc_id", "shard"))
+    return drawn.repartitionByRange("shard").sortWithinPartitions("shard", draw(seed + 4, "doc_id", "shard"))
 
 
 def mixing_query(spark: SparkSession, folder: str) -> DataFrame:

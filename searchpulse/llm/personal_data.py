@@ -94,27 +94,46 @@ KINDS = BASE_KINDS + ACCOUNT_KINDS
 NEARBY = 40
 CONTEXT = 0.2
 
+#: Long lists are gone through in parts of so many, as adding to a list copies it.
+PART = 128
+
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string,score:double>>"
 
 
+def held(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def in_parts(items: Column, state: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Go through an array part by part; ``step`` gets the state and the next part."""
+    starts = lambda x: F.sequence(F.lit(1), F.greatest(F.size(x), F.lit(1)), F.lit(PART))
+    return held(items, lambda x: F.aggregate(starts(x), state, lambda s, i: step(s, F.slice(x, i, PART))))
+
+
 def kind_spans(text: Column, kind: Kind, rank: int) -> Column:
     """The confirmed spans of one kind in a text."""
     pattern = F.lit(kind.pattern)
-    pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
-    state = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int,value:string>>)").alias("found"))
+    gaps = F.split(text, kind.pattern, -1)
+    pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"), F.slice(gaps, F.lit(2), F.size(gaps)).alias("after"))
+    state = lambda at, found: F.struct(at.alias("at"), found.alias("found"))
+    none_found = F.expr("CAST(array() AS array<struct<start:int,end:int,value:string,near:string>>)")
+
+    # Words near a match come from the text between matches: looking them up in the whole text would read it once per match.
+    around = lambda p: F.lower(F.concat(F.right(p["gap"], F.lit(NEARBY)), F.lit(" "), F.left(F.coalesce(p["after"], F.lit("")), F.lit(NEARBY))))
 
     def step(s: Column, p: Column) -> Column:
         start = s["at"] + F.length(p["gap"])
         end = start + F.coalesce(F.length(p["value"]), F.lit(0))
         keep = p["value"].isNotNull() & kind.valid(p["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), p["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(s["found"], span)).otherwise(s["found"]).alias("found"))
+        span = F.struct(start.alias("start"), end.alias("end"), p["value"].alias("value"), around(p).alias("near"))
+        return state(end, F.when(keep, F.array_append(s["found"], span)).otherwise(s["found"]))
 
-    found = F.aggregate(pairs, state, step, lambda s: s["found"])
-    around = lambda s: F.lower(F.concat(F.substr(text, F.greatest(s["start"] + 1 - NEARBY, F.lit(1)), F.least(s["start"], F.lit(NEARBY))), F.lit(" "), F.substr(text, s["end"] + 1, F.lit(NEARBY))))
+    part = lambda s, some: held(F.aggregate(some, state(s["at"], none_found), step), lambda p: state(p["at"], F.concat(s["found"], p["found"])))
+    found = in_parts(pairs, state(F.lit(0), none_found), part)["found"]
     scored = F.transform(found, lambda s: F.struct(
         s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind.name).alias("kind"), s["value"].alias("value"),
-        (F.lit(kind.score) + F.when(F.rlike(around(s), F.lit(rf"\b(?:{kind.near})")), CONTEXT).otherwise(0.0)).alias("score"),
+        (F.lit(kind.score) + F.when(F.rlike(s["near"], F.lit(rf"\b(?:{kind.near})")), CONTEXT).otherwise(0.0)).alias("score"),
     ))
     none = F.expr(f"CAST(array() AS {SPAN})")
     return F.when(F.contains(text, F.lit(kind.hint)) & F.rlike(text, pattern), scored).otherwise(none)
@@ -137,13 +156,25 @@ def find_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS, least_s
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets. Of overlapping
     spans the first names the mask, and all that they cover goes."""
-    state = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<string>)").alias("parts"))
+    state = lambda at, parts: F.struct(at.alias("at"), parts.alias("parts"))
+    no_parts = F.expr("CAST(array() AS array<string>)")
+
+    def mask(some: Column, near: Column, first: Column) -> Column:
+        """Mask some spans in the text from ``first`` on."""
+
+        def step(s: Column, x: Column) -> Column:
+            new = F.array(F.substr(near, s["at"] - first + 1, x["start"] - s["at"]), F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]")))
+            return state(F.greatest(s["at"], x["end"]), F.when(x["start"] >= s["at"], F.concat(s["parts"], new)).otherwise(s["parts"]))
+
+        return F.aggregate(some, state(first, no_parts), step)
 
-    def step(s: Column, x: Column) -> Column:
-        mask = F.array(F.substr(text, s["at"] + 1, x["start"] - s["at"]), F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]")))
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), F.when(x["start"] >= s["at"], F.concat(s["parts"], mask)).otherwise(s["parts"]).alias("parts"))
+    def part(s: Column, some: Column) -> Column:
+        last = F.coalesce(F.array_max(F.transform(some, lambda x: x["end"])), s["at"])
+        near = F.substr(text, s["at"] + 1, F.greatest(last - s["at"], F.lit(0)))
+        done = held(near, lambda n: mask(some, n, s["at"]))
+        return held(done, lambda d: state(d["at"], F.concat(s["parts"], F.array(F.array_join(d["parts"], "")))))
 
-    whole = F.aggregate(spans, state, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1)))
+    whole = held(in_parts(spans, state(F.lit(0), no_parts), part), lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1)))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 

@@ -52,12 +52,13 @@ BASE_RULES = (
 #: Keys whose issuers give them a fixed beginning.
 ISSUED_KEY_RULES = (
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", shortest=40),
+    # A run that is no token is read to its end, so that it is not searched again from each further "eyJ" in it.
+    Rule("web_token", r"eyJ(?:([A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)|[A-Za-z0-9_-]++)", group=1, shortest=37),
     Rule("code_host", r"(?:gh[pousr]_|github_pat_|glpat-)[A-Za-z0-9_-]+", shortest=24),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", shortest=20),
     Rule("payment", r"[rs]k_(?:live|test)_[A-Za-z0-9]+", shortest=24),
     Rule("map_service", r"AIza[A-Za-z0-9_-]+", shortest=39),
-    Rule("url_login", r"[a-z]+://[^\s/:@]+:[^\s/:@]+@"),
+    Rule("url_login", r"(?<![a-z])[a-z]+://[^\s/:@]+:[^\s/:@]+@"),
 )
 
 RULES = BASE_RULES + ISSUED_KEY_RULES
