@@ -16,6 +16,10 @@ REQUIRED_CONF = {
 }
 
 
+#: Deletes a job's shuffle files when it ends, instead of when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings in :data:`REQUIRED_CONF` to a running session."""
     for k, v in REQUIRED_CONF.items():
@@ -48,8 +52,14 @@ def materialize(df: DataFrame) -> DataFrame:
     Used for small aggregates that several branches of a plan read: the large
     input below them is scanned once (a single write job, unlike an RDD
     checkpoint, which computes its input a second time), and lineage is cut so
-    a lost executor does not replay the whole plan.
+    a lost executor does not replay the whole plan. Nothing reads the shuffle files
+    of that job once the table is written, so they are deleted with it.
     """
     path = f"{work_root(df.sparkSession)}/materialized/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
