@@ -34,7 +34,7 @@ from searchpulse.session import materialize
 FREQUENT = (5, 10)
 #: Rounds that compare with one member of an index entry, before the remaining pairs.
 STAR_ROUNDS = 2
-#: Ids of up to this many texts (8 bytes each) are broadcast to pick the texts; beyond it, texts are shuffled.
+#: Tables of ids with up to this many rows (8 or 16 bytes each) are broadcast; beyond it, what they are joined with is shuffled.
 MOST_BROADCAST = 1_000_000
 
 
@@ -68,6 +68,11 @@ class Similarity:
         return most * (100 + self.percent) >= self.percent * (n + m)
 
 
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """A written table of ids, to be broadcast in a join if its rows are few enough."""
+    return F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids
+
+
 def shingles(hasher: WordHasher, texts: pa.Array, words: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's n-grams; a shorter text is one n-gram."""
     hashes, _, _, bounds = hasher(*bytes_and_bounds(texts))
@@ -191,8 +196,7 @@ def verified(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
 
     def side(x: str) -> DataFrame:
         """The sets on one side of the pairs; only these are shuffled, if they are few enough to say which."""
-        ids = pairs.select(F.col(x).alias("rep")).distinct()
-        picked = sets.join(F.broadcast(ids), "rep", "left_semi") if ids.count() <= MOST_BROADCAST else sets
+        picked = sets.join(sent_if_few(pairs.select(F.col(x).alias("rep")).distinct()), "rep", "left_semi")
         return picked.select(F.col("rep").alias(x), F.col("tokens").alias(f"tokens_{x}"))
 
     left, right = side("a"), side("b")
@@ -213,7 +217,7 @@ def link_sets(entries: DataFrame, sets: DataFrame, like: Similarity) -> DataFram
         return materialize(groups.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component")))
 
     for k in range(STAR_ROUNDS + 1):
-        members = entries.join(groups, entries["rep"] == groups["node"]).drop("node")
+        members = entries.join(sent_if_few(groups), entries["rep"] == groups["node"]).drop("node")
         open_entries = members.groupBy("entry").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.min(F.struct("alone", F.xxhash64("rep", F.lit(k)).alias("turn"), "rep", "n", "component")).alias("star")).where("least < most")
         if k < STAR_ROUNDS:
             sides = members.where("near").join(open_entries, "entry").where(F.col("component") != F.col("star.component"))
@@ -247,9 +251,8 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFram
     classes = materialize(sets.where("n > 0").groupBy("high", "half", "n").agg(F.min("doc_id").alias("rep")))
     able = materialize(with_partners(sets, classes, like))
     # What the ruled-out sets shared no longer counts, which rules out more.
-    able = materialize(with_partners(sets.join(able.select("high"), "high", "left_semi"), able, like))
-    ids = able.select(F.col("rep").alias("doc_id"))
-    texts = docs.select("doc_id", "text").join(F.broadcast(ids) if ids.count() <= MOST_BROADCAST else ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    able = materialize(with_partners(sets.join(sent_if_few(able.select("high")), "high", "left_semi"), able, like))
+    texts = docs.select("doc_id", "text").join(sent_if_few(able.select(F.col("rep").alias("doc_id"))), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     known = materialize(full_sets(texts, like).select(F.col("doc_id").alias("rep"), F.size("tokens").cast("long").alias("n"), "tokens"))
     groups = link_sets(materialize(index_entries(known, like)), known, like)
     joined = classes.join(groups, classes["rep"] == groups["node"], "left").select("high", "half", "n", F.coalesce("component", "rep").alias("component"))
