@@ -20,8 +20,8 @@ from searchpulse.llm.texts import WHITE, PIECE_BYTES, WordHasher, bytes_and_boun
 from searchpulse.session import materialize
 
 PASSAGE_WORDS = 64
-#: Bounds of the training sample: labelled documents, and passages of each (spread evenly).
-MOST_DOCUMENTS, MOST_PASSAGES = 3000, 12
+#: Labelled documents to learn from, at most. All of their passages are learnt from.
+MOST_DOCUMENTS = 4000
 
 #: Signs that have a class of their own; all other bytes share one by kind.
 SIGNS = b"\n.,;:!?'\"()[]{}<>|#$%&*+-=/\\_@~^`"
@@ -84,6 +84,35 @@ def describe_passages(hasher: WordHasher, kinds: np.ndarray, texts: pa.Array) ->
     return rows, cuts
 
 
+class Bags:
+    """The passages of the documents to learn from, without the zeros.
+
+    Of the features of a passage about one in twenty is not zero, so whole texts fit
+    where a few dense passages of each would. A bag is dense only while it is learnt from.
+    """
+
+    def __init__(self, places: list[bytes], values: list[bytes], sizes: list[int]):
+        self.places, self.values, self.sizes = places, values, np.array(sizes, np.int64)
+
+    def rows(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The passages of some documents, and the n + 1 bounds between documents."""
+        cuts = np.concatenate([[0], np.cumsum(self.sizes[own])]).astype(np.int64)
+        rows = np.zeros((int(cuts[-1]), WIDTH), np.float32)
+        for i, a, b in zip(own, cuts[:-1], cuts[1:]):
+            rows[a:b].reshape(-1)[np.frombuffer(self.places[i], np.uint32)] = np.frombuffer(self.values[i], np.float16)
+        return rows, cuts
+
+    def spread(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and standard deviation of each feature over all passages."""
+        total, squares = np.zeros(WIDTH), np.zeros(WIDTH)
+        for places, values in zip(self.places, self.values):
+            feature, value = np.frombuffer(places, np.uint32) % WIDTH, np.frombuffer(values, np.float16).astype(float)
+            total += np.bincount(feature, value, WIDTH)
+            squares += np.bincount(feature, value**2, WIDTH)
+        n = max(1, int(self.sizes.sum()))
+        return total / n, np.sqrt(np.maximum(squares / n - (total / n) ** 2, 0))
+
+
 @dataclass
 class AttentionModel:
     """Encoder, gated attention and scorer."""
@@ -110,21 +139,22 @@ def forward(w: dict[str, np.ndarray], encoded: np.ndarray, cuts: np.ndarray) ->
     return {"content": content, "gate": gate, "share": share, "bag": bag, "score": 1 / (1 + np.exp(-np.clip(bag @ w["score"] + w["bias"], -30, 30)))}
 
 
-def fit(rows: np.ndarray, cuts: np.ndarray, labels: np.ndarray, width: int = 24, epochs: int = 40, bags: int = 64, rate: float = 3e-3, decay: float = 1e-3) -> AttentionModel:
+def fit(bags: Bags, labels: np.ndarray, width: int = 24, epochs: int = 40, at_once: int = 64, rate: float = 3e-3, decay: float = 1e-3) -> AttentionModel:
     """Minimise cross-entropy over bags with Adam. Without bags the model gives 0.5."""
     random = np.random.default_rng(11)
-    mean, spread = (rows.mean(0), rows.std(0)) if len(rows) else (np.zeros(WIDTH), np.zeros(WIDTH))
+    mean, spread = bags.spread()
     scale = np.where(spread > 1e-4, 1 / np.maximum(spread, 0.01), 0).astype(np.float32)
     shapes = {"encode": (WIDTH, width), "encode_bias": (width,), "content": (width, 12), "gate": (width, 12), "attention": (12,), "score": (width,), "bias": ()}
     w = {k: (random.normal(0, (WIDTH if k == "encode" else 12) ** -0.5, s) if "bias" not in k else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
     model, m, v, step = AttentionModel(mean.astype(np.float32), scale, w), {k: 0 * x for k, x in w.items()}, {k: 0 * x for k, x in w.items()}, 0
-    sizes = np.diff(cuts)
     for epoch in range(epochs if len(labels) else 0):
         order = random.permutation(len(labels))
-        for at in range(0, len(order), bags):
-            own = order[at : at + bags]
-            x = (rows[np.concatenate([np.arange(cuts[i], cuts[i + 1]) for i in own])] - model.mean) * scale
-            of, edge = np.repeat(np.arange(len(own)), sizes[own]), np.concatenate([[0], np.cumsum(sizes[own])])
+        for at in range(0, len(order), at_once):
+            own = order[at : at + at_once]
+            x, edge = bags.rows(own)
+            x -= model.mean
+            x *= scale
+            of = np.repeat(np.arange(len(own)), np.diff(edge))
             h = np.tanh(x @ w["encode"] + w["encode_bias"])
             f = forward(w, h, edge)
             error = (f["score"] - labels[own]) / len(own)
@@ -143,8 +173,7 @@ def fit(rows: np.ndarray, cuts: np.ndarray, labels: np.ndarray, width: int = 24,
 
 
 def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
-    """Learn from at most ``MOST_DOCUMENTS`` labelled documents outside the held-out
-    fold. Of long ones, ``MOST_PASSAGES`` passages spread over the whole text are learnt from."""
+    """Learn from every passage of at most ``MOST_DOCUMENTS`` labelled documents outside the held-out fold."""
     known = materialize(sampled(docs, docs.select("doc_id").join(training_labels(labels, "quality"), "doc_id"), MOST_DOCUMENTS))
 
     def start():
@@ -152,18 +181,16 @@ def train(docs: DataFrame, labels: DataFrame) -> AttentionModel:
 
         def each(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
             rows, cuts = describe_passages(hasher, kinds, texts)
-            chosen = [np.unique(np.linspace(a, b - 1, min(b - a, MOST_PASSAGES)).astype(int)) for a, b in zip(cuts[:-1], cuts[1:])]
-            return pa.RecordBatch.from_arrays([ids, pa.array([rows[i].astype(np.float16).tobytes() for i in chosen], pa.binary())], ["doc_id", "passages"])
+            bags = [rows[a:b].reshape(-1) for a, b in zip(cuts[:-1], cuts[1:])]
+            places = [np.flatnonzero(x) for x in bags]
+            columns = [[p.astype(np.uint32).tobytes() for p in places], [x[p].astype(np.float16).tobytes() for x, p in zip(bags, places)]]
+            return pa.RecordBatch.from_arrays([ids, *(pa.array(x, pa.binary()) for x in columns), pa.array(np.diff(cuts))], ["doc_id", "places", "values", "size"])
 
         return each
 
-    found = map_texts(known, "passages binary", start).join(known.select("doc_id", "label"), "doc_id").orderBy("doc_id").collect()
-    bags = [np.frombuffer(r["passages"], np.float16).reshape(-1, WIDTH) for r in found]
-    cuts = np.cumsum([0, *map(len, bags)])
-    rows = np.zeros((int(cuts[-1]), WIDTH), np.float32)
-    for a, bag in zip(cuts, bags):
-        rows[a : a + len(bag)] = bag
-    return fit(rows, cuts, np.array([r["label"] for r in found], np.float32))
+    found = map_texts(known, "places binary, values binary, size long", start).join(known.select("doc_id", "label"), "doc_id").orderBy("doc_id").toArrow()
+    bags = Bags(found["places"].to_pylist(), found["values"].to_pylist(), found["size"].to_pylist())
+    return fit(bags, found["label"].to_numpy().astype(np.float32))
 
 
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
