@@ -45,8 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
-    found = find_test_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return without(docs, found.where(F.size("matches") > 0))
+    return without(docs, find_test_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from searchpulse.llm.texts import WordHasher, bytes_and_bounds, documents, map_texts
+from searchpulse.llm.texts import WordHasher, arrow_schema, bytes_and_bounds, documents, map_texts
+from searchpulse.session import materialize
 
 SEPARATORS = bytes(b for b in range(128) if chr(b) not in string.ascii_letters + string.digits)
-#: Items per index. A larger benchmark is cut into several, so what is sent to executors is bounded.
-SHARD_ITEMS, SHARD_BYTES = 20_000, 32 << 20
+#: Items and words per index. A larger benchmark is cut into parts, which are sent to executors one after another.
+PART_ITEMS, PART_WORDS = 20_000, 4 << 20
 BLOCK_ITEMS = 4
 #: A word in more than this share of the items is common; and how many passages times blocks are scored at once.
 COMMON, CELLS = 0.01, 1 << 20
@@ -50,33 +52,42 @@ def split_item(words: np.ndarray, answer_words: int) -> tuple[np.ndarray, np.nda
     return (words[:-answer_words], words[-answer_words:]) if 0 < answer_words < len(words) else (words, words)
 
 
+@dataclass(frozen=True)
+class Totals:
+    """What scores need to know of the whole benchmark: items, words in all of them, and words in the longest."""
+
+    items: int
+    words: int
+    longest: int
+
+
 class ItemIndex:
     """BM25 postings of test items by word, in blocks of items with the highest score in each.
 
-    Items are in order of length, so those in a block weigh words alike. Words in
+    Words weigh by the number of items that hold them in the whole benchmark
+    (``held``, by word in order), so a score is the same in whichever part an item is. Items are in order of length, so those in a block weigh words alike. Words in
     many items have a row of block scores; the others a short list.
     """
 
-    def __init__(self, ids: list, items: list[np.ndarray], answers: list[int]):
+    def __init__(self, ids: list, items: list[np.ndarray], answers: list[int], held: np.ndarray, totals: Totals):
         order = sorted(range(len(items)), key=lambda i: len(items[i]))
         self.ids, self.items, self.answers = ([x[i] for i in order] for x in (ids, items, answers))
         n, lengths = len(items), np.array([len(x) for x in self.items])
         self.words, number = np.unique(np.concatenate(self.items), return_inverse=True)
         pairs, times = np.unique(np.repeat(np.arange(n), lengths) * len(self.words) + number, return_counts=True)
         item, word = np.divmod(pairs, len(self.words))
-        held = np.bincount(word)
-        weight = np.log1p((n - held + 0.5) / (held + 0.5))
-        score = weight[word] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[item] / lengths.mean()))
+        weight = np.log1p((totals.items - held + 0.5) / (held + 0.5))
+        score = weight[word] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[item] * totals.items / totals.words))
         score = score / np.bincount(item, score)[item]
         cuts = np.searchsorted(item, np.arange(n + 1))
         self.own = [(word[a:b], score[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-        self.longest, self.blocks = int(lengths.max()), -(-n // BLOCK_ITEMS)
+        self.longest, self.blocks = totals.longest, -(-n // BLOCK_ITEMS)
 
         order = np.lexsort((item, word))
         word, block, score = word[order], item[order] // BLOCK_ITEMS, score[order]
         starts = np.flatnonzero(np.diff(word * self.blocks + block, prepend=-1))
         word, block, score = word[starts], block[starts], np.maximum.reduceat(score, starts)
-        common = np.flatnonzero(held > max(COMMON * n, 2))
+        common = np.flatnonzero(np.bincount(word) > max(COMMON * n, 2))
         self.common = np.full(len(self.words), -1)
         self.common[common] = np.arange(len(common))
         self.rows = np.zeros((len(common), self.blocks), np.float32)
@@ -154,60 +165,82 @@ def search(index: ItemIndex, words: np.ndarray, bounds: np.ndarray, rule: Rule)
     yield from ((t, i, *found) for (t, i), found in sorted(best.items()))
 
 
-def item_indexes(benchmark: DataFrame, answer: str | None) -> Iterator[ItemIndex]:
-    """Indexes over all items, each of bounded size; items come one partition at a time.
+def item_words(benchmark: DataFrame, answer: str | None) -> DataFrame:
+    """``item_id``, ``words`` (hashes, the answer's last) and ``answer`` (how many are the answer's) of items with words.
 
     With ``answer``, the name of a column, items are question and answer.
     Otherwise the last quarter of an item counts as its answer.
     """
-    hasher = WordHasher(SEPARATORS)
-    ids, items, answers, held = [], [], [], 0
-    columns = ["item_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"), (F.lower(F.coalesce(F.col(answer), F.lit(""))) if answer else F.lit("")).alias("answer")]
-    for row in benchmark.select(*columns).toLocalIterator():
-        question, reply = (hasher(*bytes_and_bounds(pa.array([x])))[0] for x in (row["text"], row["answer"]))
-        if not len(question) + len(reply):
-            continue
-        ids.append(row["item_id"])
-        items.append(np.concatenate([question, reply]))
-        answers.append(len(reply) if answer else len(question) // 4)
-        held += items[-1].nbytes
-        if len(ids) >= SHARD_ITEMS or held >= SHARD_BYTES:
-            yield ItemIndex(ids, items, answers)
-            ids, items, answers, held = [], [], [], 0
-    if ids:
-        yield ItemIndex(ids, items, answers)
-
-
-def find_test_items(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule(), answer: str | None = None) -> DataFrame:
-    """``doc_id`` and ``matches`` for every whole text: the items that it holds, as
-    an array of ``item_id``, ``score``, ``question`` and ``answer`` (shares held).
+    text = lambda c: F.lower(F.coalesce(c, F.lit("")))
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(SEPARATORS)
+        for batch in batches:
+            (asked, _, _, a), (replied, _, _, b) = (hasher(*bytes_and_bounds(batch.column(i))) for i in (1, 2))
+            parts = [(asked[a[i] : a[i + 1]], replied[b[i] : b[i + 1]]) for i in range(batch.num_rows)]
+            words = pa.array([np.concatenate(x).view(np.int64) for x in parts], pa.list_(pa.int64()))
+            replies = pa.array([len(y) if answer else len(x) // 4 for x, y in parts], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), words, replies], ["item_id", "words", "answer"])
+
+    columns = benchmark.select("item_id", text(F.col("text")).alias("text"), text(F.col(answer) if answer else F.lit("")).alias("answer"))
+    return columns.mapInArrow(run, f"item_id {kind}, words array<long>, answer long").where(F.size("words") > 0)
+
+
+def item_indexes(benchmark: DataFrame, answer: str | None, part_items: int) -> Iterator[ItemIndex]:
+    """Indexes over all items, each of bounded size, made one at a time."""
+    items = materialize(item_words(benchmark, answer).withColumn("place", F.rand(5)))  # written, so that an item stays in its part
+    n, words, longest = items.agg(F.count(F.lit(1)), F.sum(F.size("words")), F.max(F.size("words"))).first()
+    if not n:
+        return
+    held = materialize(items.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("held")))
+    parts = max(-(-n // part_items), -(-words // PART_WORDS))
+    for k in range(parts):
+        own = items.where(F.floor(F.col("place") * parts) == k)
+        found = own.select("item_id", "words", "answer").toArrow()
+        if found.num_rows:
+            counts = held.join(own.select(F.explode("words").alias("word")).distinct(), "word").toArrow()
+            order = np.argsort(counts["word"].to_numpy().view(np.uint64))
+            each = [x.values.to_numpy().view(np.uint64) for x in found["words"]]
+            yield ItemIndex(found["item_id"].to_pylist(), each, found["answer"].to_pylist(), counts["held"].to_numpy()[order], Totals(n, words, longest))
+
+
+def find_test_items(docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule(), answer: str | None = None, part_items: int = PART_ITEMS) -> DataFrame:
+    """A row for each item that a text holds: ``doc_id``, ``item_id``, ``score``, and
+    the shares of ``question`` and ``answer`` that it holds.
 
     Case and punctuation don't count. Texts and items without words match nothing,
     NULL ones neither. Repeated items are each reported, and repeated rows each
-    searched. A benchmark of any size is searched in parts.
+    searched. A benchmark of more than ``part_items`` items is searched in parts,
+    with the same result: each part is sent to the executors, and its matches are
+    written, before the next.
     """
-    kind = benchmark.schema["item_id"].dataType.simpleString()
-    fields = f"matches array<struct<item_id:{kind},score:double,question:double,answer:double>>"
+    fields = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, score double, question double, answer double"
     item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
-    shared = [docs.sparkSession.sparkContext.broadcast(x) for x in item_indexes(benchmark, answer)]
 
-    def start():
-        hasher = WordHasher(SEPARATORS)
+    def matches(index: ItemIndex) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+
+        def start():
+            hasher = WordHasher(SEPARATORS)
+
+            def each(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+                words, _, _, bounds = hasher(*bytes_and_bounds(texts))
+                found = list(search(shared.value, words, bounds, rule))
+                text, item, *shares = zip(*found) if found else [()] * 5
+                columns = [ids.take(pa.array(text, pa.int64())), pa.array([shared.value.ids[i] for i in item], item_type), *(pa.array(x, pa.float64()) for x in shares)]
+                return pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "score", "question", "answer"])
 
-        def each(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-            words, _, _, bounds = hasher(*bytes_and_bounds(texts))
-            found: list[list[dict]] = [[] for _ in range(len(texts))]
-            for index in (x.value for x in shared):
-                for t, i, score, question, reply in search(index, words, bounds, rule):
-                    found[t].append({"item_id": index.ids[i], "score": score, "question": question, "answer": reply})
-            return pa.RecordBatch.from_arrays([ids, pa.array(found, pa.list_(pa.struct([("item_id", item_type), ("score", pa.float64()), ("question", pa.float64()), ("answer", pa.float64())])))], ["doc_id", "matches"])
+            return each
 
-        return each
+        found = materialize(map_texts(docs.select("doc_id", F.lower("text").alias("text")), fields, start))
+        shared.unpersist()
+        return found
 
-    return map_texts(docs.select("doc_id", F.lower("text").alias("text")), fields, start)
+    none = docs.sparkSession.createDataFrame([], arrow_schema(fields, docs.schema["doc_id"].dataType))
+    return reduce(DataFrame.union, (matches(index) for index in item_indexes(benchmark, answer, part_items)), none)
 
 
 def contaminated_documents_query(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items, with each item and how much of it they hold."""
-    found = find_test_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.select("doc_id", F.explode("matches").alias("m")).select("doc_id", "m.*")
+    return find_test_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

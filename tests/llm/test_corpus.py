@@ -1,7 +1,9 @@
 """Operations over a whole corpus: duplicates, benchmark items, classifiers and mixing."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -100,7 +102,51 @@ def test_benchmark_items_are_found_and_others_left(spark):
     items = [(i, prose(f"item{i}", 15 + i)) for i in range(30)] + [(98, None), (99, "")]
     rows = [(i, f"{prose(i, 150)} {items[i][1].upper() if i < 10 else prose(i + 500, 40)} {prose(i + 1000, 300)}") for i in range(20)] + [(50, None), (51, "")]
     found = decontamination.find_test_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r["doc_id"], m["item_id"]) for r in found.collect() for m in r["matches"]} == {(i, i) for i in range(10)}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in range(10)}
+
+
+def brute_items(texts, items, rule):
+    """Score every item against every passage by BM25, without an index."""
+    split = lambda t: re.findall("[a-z0-9]+", (t or "").lower())
+    items = [(i, split(t)) for i, t in items if split(t)]
+    mean, longest = sum(len(w) for _, w in items) / len(items), max(len(w) for _, w in items)
+    held = Counter(w for _, words in items for w in set(words))
+    triples = lambda w: set(zip(w, w[1:], w[2:]))
+    found = {}
+    for d, t in texts:
+        words = split(t)
+        for at in range(0, len(words), longest):
+            passage = words[at : at + 2 * longest]
+            for i, own in items:
+                k = {w: math.log1p((len(items) - held[w] + 0.5) / (held[w] + 0.5)) * c * 2.2 / (c + 1.2 * (0.25 + 0.75 * len(own) / mean)) for w, c in Counter(own).items()}
+                score = sum(k[w] for w in k if w in set(passage)) / sum(k.values())
+                cut = len(own) - len(own) // 4
+                question = len(triples(own[:cut]) & triples(passage)) / len(triples(own[:cut]))
+                answer = sum(w in passage for w in own[cut:]) / len(own[cut:])
+                if score >= rule.score and question >= rule.question and answer >= rule.answer:
+                    found[d, i] = max(found.get((d, i), (0,)), (score, question, answer))
+    return found
+
+
+def test_partly_copied_items_equal_a_search_without_an_index_in_parts_of_any_size(spark):
+    draw = random.Random(3)
+    common = prose("common", 25).split()
+    items = [(i, " ".join(draw.choice(common) if draw.random() < 0.5 else prose(draw.random(), 1) for _ in range(draw.randint(8, 40)))) for i in range(60)]
+    items += [(60, items[0][1]), (61, None), (62, "?!")]
+    rows = []
+    for d in range(80):
+        words = items[d % 60][1].split()
+        for _ in range(draw.randint(0, len(words) // 3)):
+            words[draw.randrange(len(words))] = draw.choice(common)
+        rows.append((d, f"{prose(d, draw.randint(0, 90))} {' '.join(words)}, {' '.join(draw.choices(common, k=50))}"))
+    rows += [(90, None), (91, ""), (92, "long " * 50_000 + items[5][1])]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    want = brute_items(rows, items, decontamination.Rule())
+    assert 40 < len(want) < 90 and (92, 5) in want
+    for part_items in (1000, 25):
+        got = decontamination.find_test_items(docs, benchmark, part_items=part_items).collect()
+        assert {(r["doc_id"], r["item_id"]): pytest.approx(tuple(r)[2:]) for r in got} == want and len(got) == len(want)
+    assert decontamination.find_test_items(docs, benchmark.where("false")).count() == decontamination.find_test_items(docs.where("false"), benchmark).count() == 0
 
 
 @pytest.mark.parametrize("query, label, least", [(toxicity.toxicity_query, "toxic", 0.85), (passages.quality_query, "quality", 0.95)])
