@@ -8,6 +8,7 @@ Everything after that works on those, so a hot query is one row.
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -50,9 +51,13 @@ def near_miss_queries(log: DataFrame, tracked: DataFrame) -> DataFrame:
     Two texts one error apart always have a form in common in which each misses at
     most one character. Queries and terms meet by those forms, then the error is
     checked, so no query is compared with all terms. Columns: query, term, searches,
-    term_searches (searches for the term itself).
     """
-    counts = materialize(query_counts(log))
+    return near_misses(materialize(query_counts(log)), tracked)
+
+
+def near_misses(counts: DataFrame, tracked: DataFrame) -> DataFrame:
+    """:func:`near_miss_queries` from written :func:`query_counts`."""
+    terms = tracked_texts(tracked).where("term <> ''").select("term")
     terms = tracked_texts(tracked).where("term <> ''").select("term")
     span = terms.agg(F.min(F.length("term")).alias("low"), F.max(F.length("term")).alias("high")).first()
     if span["low"] is None:
@@ -95,17 +100,50 @@ def queries_containing_term(log: DataFrame, tracked: DataFrame) -> DataFrame:
     terms and queries pairs nothing. Columns: term, query, searches, share (of the
     searches of all queries with the term).
     """
+    found = holding_every_word(materialize(query_counts(log)), tracked)
+    share = F.col("searches") / F.sum("searches").over(Window.partitionBy("term"))
+    return found.select("term", "query", "searches", share.alias("share"))
+
+
+def holding_every_word(counts: DataFrame, tracked: DataFrame) -> DataFrame:
+    """``term``, ``query`` and ``searches`` of the queries in ``counts`` that hold every word of a tracked term."""
     words = lambda c: F.array_distinct(F.split(c, " "))
-    counts = materialize(query_counts(log).withColumn("words", words("query")))
-    by_word = counts.select("query", "searches", "words", F.explode("words").alias("word"))
+    by_word = counts.withColumn("words", words("query")).select("query", "searches", "words", F.explode("words").alias("word"))
     terms = tracked_texts(tracked).where("term <> ''").select("term", words("term").alias("needed"))
     use = by_word.groupBy("word").agg(F.count(F.lit(1)).alias("queries"))
     each = terms.select("term", "needed", F.explode("needed").alias("word")).join(use, "word", "left")
     rarest = F.min_by("word", F.struct(F.coalesce("queries", F.lit(0)), "word")).alias("word")
     keys = each.groupBy("term").agg(rarest, F.first("needed").alias("needed"))
     found = by_word.join(bounded_broadcast(keys), "word").where(F.size(F.array_except("needed", "words")) == 0)
-    share = F.col("searches") / F.sum("searches").over(Window.partitionBy("term"))
-    return found.select("term", "query", "searches", share.alias("share"))
+    return found.select("term", "query", "searches")
+
+
+def query_topics(log: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The topic of every query, so that interest can count a subject and not one wording of it.
+
+    A tracked term is a topic. It takes the queries with the same words in any order
+    and with or without accents ("same words"), those one typing error away ("typing
+    error"), and longer ones that hold all its words ("longer query"). The first of
+    these that applies decides, then the longest term, then the first by name. All
+    other queries form topics by the same words alone ("untracked"), named after the
+    wording searched most. Columns: query, topic, matched_by, searches, topic_searches.
+    """
+    plain_words = lambda c: F.array_join(F.array_sort(F.split(without_accents(c), " ")), " ")
+    counts = materialize(query_counts(log).withColumn("words", plain_words(F.col("query"))))
+    terms = tracked_texts(tracked).where("term <> ''").select("term", plain_words(F.col("term")).alias("words"))
+    ways = [
+        ("same words", counts.join(bounded_broadcast(terms), "words")),
+        ("typing error", near_misses(counts, tracked)),
+        ("longer query", holding_every_word(counts, tracked)),
+    ]
+    found = reduce(DataFrame.union, (df.select("query", "term", F.lit(i).alias("way"), F.lit(name).alias("matched_by")) for i, (name, df) in enumerate(ways)))
+    best = found.groupBy("query").agg(F.min(F.struct("way", (-F.length("term")).alias("shorter"), "term", "matched_by")).alias("best"))
+    names = counts.groupBy("words").agg(F.min_by("query", F.struct(-F.col("searches"), "query")).alias("wording"))
+    topics = counts.join(best, "query", "left").join(names, "words").select(
+        "query", F.coalesce("best.term", "wording").alias("topic"), F.coalesce("best.matched_by", F.lit("untracked")).alias("matched_by"), "searches"
+    )
+    topics = materialize(topics)
+    return topics.join(topics.groupBy("topic").agg(F.sum("searches").alias("topic_searches")), "topic").select(*topics.columns, "topic_searches")
 
 
 def queries_moving_with_term(log: DataFrame, tracked: DataFrame, min_searches: int = 50, k: int = 10) -> DataFrame:

@@ -36,6 +36,11 @@ def queries_containing_term_job(spark: SparkSession, base: str) -> DataFrame:
     return wordings.queries_containing_term(t.search_log, t.tracked_terms)
 
 
+def query_topics_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return wordings.query_topics(t.search_log, t.tracked_terms)
+
+
 def queries_moving_with_term_job(spark: SparkSession, base: str, min_searches: int = 50) -> DataFrame:
     t = Tables(spark, base)
     return wordings.queries_moving_with_term(t.search_log, t.tracked_terms, min_searches)

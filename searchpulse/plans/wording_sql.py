@@ -39,6 +39,18 @@ WITH searches AS ({SEARCHES}), counts AS ({COUNTS}), terms AS ({TRACKED_TEXTS})
 SELECT term, query, searches, searches / sum(searches) OVER (PARTITION BY term) AS share
 FROM counts JOIN terms ON list_has_all(string_split(query, ' '), string_split(term, ' ')) WHERE term <> ''"""
 
+QUERY_TOPICS = f"""
+WITH searches AS ({SEARCHES}), terms AS ({TRACKED_TEXTS}),
+     counts AS (SELECT *, list_sort(string_split(strip_accents(query), ' ')) AS words FROM ({COUNTS})),
+     found AS (SELECT query, term, 1 AS way FROM counts JOIN terms ON words = list_sort(string_split(strip_accents(term), ' ')) WHERE term <> ''
+               UNION ALL SELECT query, term, 2 FROM ({NEAR_MISS_QUERIES})
+               UNION ALL SELECT query, term, 3 FROM ({QUERIES_CONTAINING_TERM})),
+     best AS (FROM found QUALIFY row_number() OVER (PARTITION BY query ORDER BY way, length(term) DESC, term) = 1),
+     topics AS (SELECT query, searches, coalesce(term, first_value(query) OVER (PARTITION BY words ORDER BY searches DESC, query)) AS topic,
+                       coalesce(['same words', 'typing error', 'longer query'][way], 'untracked') AS matched_by
+                FROM counts LEFT JOIN best USING (query))
+SELECT *, sum(searches) OVER (PARTITION BY topic) AS topic_searches FROM topics"""
+
 QUERIES_MOVING_WITH_TERM = f"""
 WITH searches AS (SELECT date - CAST(dayofweek(date) AS INT) AS week, query FROM ({SEARCHES})),
      weeks AS (SELECT week, count(*) AS total FROM searches GROUP BY week),
@@ -121,6 +133,7 @@ WORDING_SQL = {
     "near_miss_queries": NEAR_MISS_QUERIES,
     "query_variants_of_term": QUERY_VARIANTS_OF_TERM,
     "queries_containing_term": QUERIES_CONTAINING_TERM,
+    "query_topics": QUERY_TOPICS,
     "queries_moving_with_term": QUERIES_MOVING_WITH_TERM,
     "distinctive_queries_by_region": DISTINCTIVE_QUERIES_BY_REGION,
     "trending_searches": TRENDING_SEARCHES,

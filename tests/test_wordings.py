@@ -49,6 +49,17 @@ def test_composed_and_decomposed_accents_are_one_spelling(spark):
     assert [got[t]["matched"] for t in typed[:4]] == [True, False, False, False]
 
 
+def test_every_query_has_one_topic(spark):
+    typed = ["Nilda Farrú", "farru nilda", "nilda farr", "canciones de nilda farrú", "nilda farrú hijo", "el tiempo", "tiempo el", "tiempo el", "", None]
+    got = wordings.query_topics(searches(spark, typed), terms(spark, "Nilda Farrú", "nilda farrú hijo", "")).collect()
+    assert {r["query"]: (r["topic"], r["matched_by"]) for r in got} == {
+        "nilda farrú": ("nilda farrú", "same words"), "farru nilda": ("nilda farrú", "same words"), "nilda farr": ("nilda farrú", "typing error"),
+        "canciones de nilda farrú": ("nilda farrú", "longer query"), "nilda farrú hijo": ("nilda farrú hijo", "same words"),
+        "el tiempo": ("tiempo el", "untracked"), "tiempo el": ("tiempo el", "untracked")}
+    assert {r["topic"]: r["topic_searches"] for r in got} == {"nilda farrú": 4, "nilda farrú hijo": 1, "tiempo el": 3}
+    assert len(got) == 7 and wordings.query_topics(searches(spark, ["a"]).where("false"), terms(spark, "b")).count() == 0
+
+
 def test_summary_keeps_frequent_queries_within_its_error(spark):
     texts = [f"often {i % 20}" for i in range(40_000)] + [f"once {i}" for i in range(60_000)]
     got = rankings.approx_top_queries(searches(spark, texts), 20, 16_384).collect()
