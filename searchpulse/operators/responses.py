@@ -368,10 +368,12 @@ def service_score_agreement(log: DataFrame, responses: DataFrame) -> DataFrame:
     peak = F.max("share").over(Window.partitionBy("run_id", "term"))
     scored = shares.withColumn("log_score", F.when(peak > 0, 100 * F.col("share") / peak).otherwise(0.0))
     varies = (F.min("score") != F.max("score")) & (F.min("log_score") != F.max("log_score"))
+    # corr() divides by zero where a response doesn't vary, even behind a condition: aggregates are worked out first.
+    correlation = F.try_divide(F.covar_pop("score", "log_score"), F.stddev_pop("score") * F.stddev_pop("log_score"))
     return scored.groupBy("run_id", "term").agg(
         F.count(F.lit(1)).alias("days"),
         F.avg(F.abs(F.col("score") - F.col("log_score"))).alias("mean_abs_diff"),
-        F.when(varies, F.corr(F.col("score").cast("double"), "log_score")).alias("correlation"),
+        F.when(varies, correlation).alias("correlation"),
     )
 
 

@@ -4,12 +4,13 @@ import datetime as dt
 
 import pytest
 
-from searchpulse.operators import rankings, wordings
+from searchpulse.operators import rankings, responses, wordings
 from searchpulse.plans import jobs, wording_jobs
 from searchpulse.plans.wording_sql import WORDING_SQL
 
 from .compare import assert_same_rows, duck, duck_rows, spark_rows
 from .conftest import data_dir
+from .test_operators import log_rows, responses as landed_rows
 
 NOON = dt.datetime(2024, 6, 3, 12)
 
@@ -72,3 +73,15 @@ def test_active_regions_are_those_with_a_search(spark):
     active = jobs.interest_by_active_region_job(spark, data_dir("sf0.01")).collect()
     assert 0 < len(active) < len(everywhere)
     assert sorted(active) == sorted(r for r in everywhere if r["searches"])
+
+
+def test_agreement_of_responses_that_do_not_vary(spark):
+    # Made-up searches and scores of three days: "a" is searched on the first two, "b" every day, "c" never.
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    log = log_rows(spark, [(1, 0, "a"), (2, 0, "b"), (3, 1, "a"), (4, 1, "b"), (5, 2, "b"), (6, 2, "z")])
+    scores = {"a": (100, 100, 0), "b": (50, 50, 50), "c": (10, 20, 100)}
+    landed = landed_rows(spark, [(1, days[2], t, d, s) for t, values in scores.items() for d, s in zip(days, values)])
+    got = {r.term: r for r in responses.service_score_agreement(log, landed).collect()}
+    assert got["a"].correlation == pytest.approx(1.0)
+    assert got["b"].correlation is None and got["b"].mean_abs_diff == pytest.approx(50)
+    assert got["c"].correlation is None and got["c"].days == 3
