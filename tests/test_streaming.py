@@ -3,19 +3,22 @@
 import glob
 import os
 import tempfile
-from datetime import datetime
+from datetime import date, datetime
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from searchpulse.operators.interest import featured_daily_interest
 from searchpulse.plans import jobs, streams
 from searchpulse.sources.store import HistoryStore
-from searchpulse.sources.tables import Tables
+from searchpulse.sources.tables import DAILY_HISTORY, FEATURED_COLUMNS, Tables
 from searchpulse.streaming import searches
 from searchpulse.streaming.refresh import daily_refresh, refresh_stream
 
 from .compare import assert_same_rows, spark_rows
 from .conftest import data_dir
+from .test_operators import log_rows, responses, tracked_rows
 
 
 def land_runs(spark, base, landing, run_ids):
@@ -183,3 +186,30 @@ def test_stream_dedupe_across_batches_holds_each_search_once(spark):
     )
     assert got.count() == got.select("event_id").distinct().count()
     assert_same_rows(spark_rows(got), spark_rows(jobs.dedupe_search_log_job(spark, base)), "dedupe, batches")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_counts_with_watermark_job,
+        streams.daily_refresh_stream_job,
+    ],
+)
+def test_stream_reads_a_table_of_one_file_or_of_several(spark, job):
+    # Made-up searches and scores of the headline terms.
+    terms = [c.replace("_", " ") for c in FEATURED_COLUMNS]
+    day = date(2024, 5, 1)
+    tables = {
+        "search_log": log_rows(spark, [(i, 100 + i % 3, terms[i % 2]) for i in range(12)]),
+        "tracked_terms": tracked_rows(spark, terms),
+        "daily_responses": responses(spark, [(1, day, t, day, 100) for t in terms]),
+        "daily_history": spark.createDataFrame([], DAILY_HISTORY),
+    }
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{root}/file")
+    for name, df in tables.items():
+        pq.write_table(df.toArrow(), f"{root}/file/{name}.parquet")
+        df.repartition(3).write.parquet(f"{root}/folder/{name}.parquet")
+    want = spark_rows(job(spark, f"{root}/file"))
+    assert want
+    assert_same_rows(spark_rows(job(spark, f"{root}/folder")), want, job.__name__)
