@@ -195,6 +195,7 @@ def test_stream_dedupe_across_batches_holds_each_search_once(spark):
         streams.daily_refresh_stream_job,
         streams.stream_daily_interest_job,
         streams.stream_dedupe_search_log_job,
+        streams.stream_hourly_term_counts_job,
     ],
 )
 def test_stream_reads_a_table_of_one_file_or_of_several(spark, job):
