@@ -64,6 +64,9 @@ def stitched_daily_series(responses: DataFrame) -> DataFrame:
     term's largest value is 100. Runs sharing no positive score with the next
     run are kept at the next run's scale. Only scores in 0-100 are used.
 
+    All joins are merge joins: landed scores take little room in files, so they
+    would be broadcast, and need far more in memory.
+
     Columns: term, date, value, run_id.
     """
     d = responses.where(F.col("score").between(0, 100)).select("term", "run_id", "run_date", "date", "score").distinct()
@@ -72,12 +75,12 @@ def stitched_daily_series(responses: DataFrame) -> DataFrame:
     runs = runs.withColumn("next_run", F.lead("run_id").over(order))
     a = d.alias("a")
     b = d.select("term", F.col("run_id").alias("next_run"), "date", F.col("score").alias("next_score"))
-    overlap = a.join(runs.select("term", "run_id", "next_run"), ["term", "run_id"]).join(b, ["term", "next_run", "date"])
+    overlap = a.join(runs.select("term", "run_id", "next_run").hint("merge"), ["term", "run_id"]).join(b.hint("merge"), ["term", "next_run", "date"])
     ratios = overlap.groupBy("term", "run_id").agg(
         F.sum("score").alias("s_run"), F.sum("next_score").alias("s_next")
     )
     ratio = F.when((F.col("s_run") > 0) & (F.col("s_next") > 0), F.col("s_next") / F.col("s_run")).otherwise(1.0)
-    runs = runs.join(ratios.select("term", "run_id", ratio.alias("ratio")), ["term", "run_id"], "left")
+    runs = runs.join(ratios.select("term", "run_id", ratio.alias("ratio")).hint("merge"), ["term", "run_id"], "left")
     runs = runs.withColumn("ratio", F.coalesce("ratio", F.lit(1.0)))
     later_first = Window.partitionBy("term").orderBy(F.desc("run_date"), F.desc("run_id")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -87,7 +90,7 @@ def stitched_daily_series(responses: DataFrame) -> DataFrame:
         F.max_by(F.struct("score", "run_id"), F.struct("run_date", "run_id")).alias("l")
     )
     series = latest.select("term", "date", F.col("l.score").alias("score"), F.col("l.run_id").alias("run_id"))
-    series = series.join(runs.select("term", "run_id", "factor"), ["term", "run_id"])
+    series = series.join(runs.select("term", "run_id", "factor").hint("merge"), ["term", "run_id"])
     series = series.withColumn("raw", F.col("score") * F.col("factor"))
     top = Window.partitionBy("term")
     value = F.when(F.max("raw").over(top) > 0, F.lit(100.0) * F.col("raw") / F.max("raw").over(top)).otherwise(0.0)

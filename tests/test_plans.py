@@ -1,16 +1,20 @@
 """Physical plans: filters reach the scan, only needed columns are read, the
 log is scanned once whatever the number of terms, and no Python runs per row."""
 
+import datetime as dt
 import re
+import tempfile
 
 from pyspark.sql import functions as F
 
+from searchpulse.operators.models import stitched_daily_series
 from searchpulse.operators.searches import search_rows, tag_terms, tally_frame
 from searchpulse.operators.terms import tracked_texts
 from searchpulse.plans import jobs
 from searchpulse.sources.tables import Tables
 
 from .conftest import data_dir
+from .test_operators import log_rows, responses, tracked_rows
 
 
 def plan(df) -> str:
@@ -68,3 +72,11 @@ def test_session_funnel_reads_the_log_once(spark, monkeypatch):
     assert len(written) == 1
     assert len(re.findall(r"search_log\.parquet", plan(written[0]))) == 1
     assert "search_log.parquet" not in plan(out)
+
+
+def test_stitching_broadcasts_no_landed_scores(spark):
+    landed = responses(spark, [(r, dt.date(2024, 1, 9 + r), "a", dt.date(2024, 1, d), 100) for r in (1, 2) for d in (1, 2)])
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landed"
+    landed.write.parquet(path)
+    series = stitched_daily_series(spark.read.schema(landed.schema).parquet(path))
+    assert "Broadcast" not in plan(series) and series.count() == 2
