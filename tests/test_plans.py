@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from searchpulse.operators.models import stitched_daily_series
+from searchpulse.operators.rankings import distinct_sessions_per_term_day
 from searchpulse.operators.searches import search_rows, tag_terms, tally_frame
 from searchpulse.operators.terms import tracked_texts
 from searchpulse.plans import jobs
@@ -80,3 +81,11 @@ def test_stitching_broadcasts_no_landed_scores(spark):
     landed.write.parquet(path)
     series = stitched_daily_series(spark.read.schema(landed.schema).parquet(path))
     assert "Broadcast" not in plan(series) and series.count() == 2
+
+
+def test_session_sketches_grow_with_their_sessions(spark):
+    # Fixed-size sketches would be kept in the buffers of a plain hash aggregate, one for every day and term.
+    log = log_rows(spark, [(i, i % 2, "a", "XA-A", i % 20) for i in range(100)])
+    out = distinct_sessions_per_term_day(log, tracked_rows(spark, ["a"]), "2024-01-01", "2024-01-31", approximate=True)
+    assert "ObjectHashAggregate(keys=[date" in plan(out)
+    assert [r.est_sessions for r in out.collect()] == [10.0, 10.0]
