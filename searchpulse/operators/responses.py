@@ -387,12 +387,14 @@ def plan_missing_requests(
     missing days are at most those of the period, and are walked through once.
     Columns: term, timeframe, missing (days it fills).
     """
-    tracked_days = F.sequence(F.greatest("added_on", as_date(start)), F.least(F.coalesce("retired_on", as_date(end)), as_date(end)))
     open_terms = tracked.where((F.col("added_on") <= as_date(end)) & F.coalesce(F.col("retired_on") >= F.greatest("added_on", as_date(start)), F.lit(True)))
-    due = open_terms.select("term", F.explode(tracked_days).alias("date")).distinct()
+    tracked_from = open_terms.select("term", F.struct("added_on", F.coalesce("retired_on", as_date(end)).alias("until")).alias("period"))
     good = F.col("score").between(0, 100) & ~F.col("is_partial") & (F.col("geo") == geo) & (F.col("category") == category)
-    missing = due.join(responses.where(good).select("term", "date").distinct(), ["term", "date"], "left_anti")
-    days = missing.groupBy("term").agg(F.array_sort(F.collect_list("date")).alias("days"))
+    landed = responses.where(good & F.col("term").isNotNull() & F.col("date").between(as_date(start), as_date(end))).select("term", "date").distinct()
+    # One row per term: its days stay in arrays, which hold at most the days of the period.
+    known = tracked_from.unionByName(landed, allowMissingColumns=True).groupBy("term").agg(F.collect_set("period").alias("periods"), F.collect_set("date").alias("landed"))
+    due = F.filter(F.sequence(as_date(start), as_date(end)), lambda day: F.exists("periods", lambda p: day.between(p["added_on"], p["until"])))
+    days = known.where(F.size("periods") > 0).select("term", F.array_except(due, "landed").alias("days"))
     request = lambda first, last, n: F.struct(first.alias("first"), last.alias("last"), n.alias("missing"))
 
     def take(requests, day):

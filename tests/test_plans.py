@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from searchpulse.operators.models import stitched_daily_series
 from searchpulse.operators.rankings import distinct_sessions_per_term_day
+from searchpulse.operators.responses import plan_missing_requests
 from searchpulse.operators.searches import search_rows, tag_terms, tally_frame
 from searchpulse.operators.terms import tracked_texts
 from searchpulse.plans import jobs
@@ -89,3 +90,15 @@ def test_session_sketches_grow_with_their_sessions(spark):
     out = distinct_sessions_per_term_day(log, tracked_rows(spark, ["a"]), "2024-01-01", "2024-01-31", approximate=True)
     assert "ObjectHashAggregate(keys=[date" in plan(out)
     assert [r.est_sessions for r in out.collect()] == [10.0, 10.0]
+
+
+def test_missing_requests_keep_a_term_in_one_row(spark):
+    # Made-up terms: "a" is tracked twice, in periods that overlap; one day of it has landed.
+    day = lambda month, d: dt.date(2024, month, d)
+    periods = [("a", day(1, 5), day(1, 20)), ("a", day(1, 15), day(2, 10)), ("b", day(2, 28), None), ("c", day(3, 5), None)]
+    tracked = spark.createDataFrame(periods, "term string, added_on date, retired_on date")
+    landed = responses(spark, [(1, day(3, 1), "a", day(1, 5), 50), (1, day(3, 1), "a", day(1, 7), None)])
+    out = plan_missing_requests(tracked, landed, "2024-01-01", "2024-03-01")
+    assert "explode(sequence" not in plan(out)
+    assert {tuple(r) for r in out.collect()} == {
+        ("a", "2024-01-06 2024-02-06", 32), ("a", "2024-02-07 2024-03-01", 4), ("b", "2024-02-28 2024-03-01", 3)}
